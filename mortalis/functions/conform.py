@@ -33,14 +33,22 @@ AGE_UNIT_YEARS = "1"
 AGE_UNITS_UNDER_ONE_YEAR: tuple[str, ...] = ("2", "3", "4")
 
 
+# Text accepted as an integer: optional sign and decimal digits.
+INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Text accepted as a number: decimal digits with an optional point and exponent.
+NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_int(text: Column) -> Column:
-    """Integer from trimmed text, null when the text is not an integer."""
-    return F.trim(text).try_cast("int")
+    """Integer from trimmed text, null when the text is not an integer or overflows."""
+    t = F.trim(text)
+    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
 
 
 def parse_whole_number(text: Column) -> Column:
     """Integer from trimmed numeric text such as ``85`` or ``85.0``; null unless whole."""
-    as_double = F.trim(text).try_cast("double")
+    t = F.trim(text)
+    as_double = F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
     as_int = as_double.try_cast("int")
     return F.when(as_int.cast("double") == as_double, as_int)
 

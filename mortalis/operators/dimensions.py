@@ -95,7 +95,9 @@ def dim_location(communes: DataFrame, population: DataFrame, year: int = POPULAT
         (F.col("superficie_km2") != 0) & F.col("poblacion_estimada").isNotNull(),
         F.round(F.col("poblacion_estimada").cast("decimal(20,2)") / F.col("superficie_km2"), 2),
     ).cast("decimal(10,2)")
-    rows = rows.withColumn("densidad_poblacional", density)
+    rows = rows.select("codigo_comuna", "nombre_comuna", "codigo_region", "nombre_region", "zona_geografica",
+                       "es_capital_regional", "poblacion_estimada", "superficie_km2",
+                       density.alias("densidad_poblacional"))
     return assign_keys(rows, ["codigo_comuna"], "ubicacion_id", existing)
 
 

@@ -43,15 +43,19 @@ def reject_reason(start: str, end: str) -> Column:
 
 def build_fact(candidates: DataFrame, dim_location: DataFrame, dim_diagnosis: DataFrame,
                start: str, end: str, onset: str = PANDEMIC_ONSET,
-               loaded_at: Column | None = None) -> FactLoad:
+               loaded_at: Column | None = None, communes: DataFrame | None = None) -> FactLoad:
     """Splits typed candidates into facts and rejects; nothing is dropped silently.
 
     ``candidates`` are typed register lines (one per record).  Commune and
-    diagnosis keys are looked up with broadcast joins against their checked
-    dimensions; person and place keys are computed, not joined.
+    diagnosis keys are looked up in their dimensions; person and place keys
+    are computed, not joined.  The commune dimension is broadcast once the
+    commune lookup it comes from has been size-checked.  The diagnosis
+    dimension is a distinct over the candidates, so it is left to adaptive
+    execution, which broadcasts it when its measured size is small.
     """
-    loc = bounded(dim_location.select("codigo_comuna", "ubicacion_id"))
-    diag = bounded(dim_diagnosis.select("codigo_diag", "diagnostico_id"))
+    loc_keys = dim_location.select("codigo_comuna", "ubicacion_id")
+    loc = bounded(loc_keys, basis=communes) if communes is not None else loc_keys
+    diag = dim_diagnosis.select("codigo_diag", "diagnostico_id")
     checked = (candidates.join(loc, "codigo_comuna", "left")
                .withColumn("motivo", reject_reason(start, end)))
     rejects = checked.where(F.col("motivo").isNotNull()).select("record_id", "motivo")

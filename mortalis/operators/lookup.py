@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+            basis: DataFrame | None = None) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even
     when the lookup turns out to be large; a large lookup is returned
-    unmarked and Spark plans a shuffle join for it.
+    unmarked and Spark plans a shuffle join for it (adaptive execution may
+    still switch to a broadcast once the real size is known).  ``basis`` is
+    a source table with at least as many rows as ``df`` (a commune lookup
+    for the commune dimension), counted instead of ``df`` itself so that a
+    derived lookup is not computed twice.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (basis if basis is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

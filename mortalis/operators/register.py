@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mortalis.functions import conform
@@ -30,29 +30,28 @@ def with_cohort_flag(records: DataFrame, name: str = "en_cohorte",
     return records.withColumn(name, cohort_condition(records.columns, keywords))
 
 
+def _pick_one(records: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(*order)
+    return (records.withColumn("_pick", F.row_number().over(w))
+            .where(F.col("_pick") == 1).drop("_pick"))
+
+
 def current_register(records: DataFrame, key: str = "record_id",
                      order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
     """One current line per record: greatest ``recibido_en``, then ``lote``, then ``linea``.
 
-    Implemented as a max over a struct that leads with the ordering columns,
-    so Spark aggregates partially on the map side and shuffles at most one
-    row per record and task; exact repeats collapse on their own.
+    One shuffle on the record id, then a per-record pick; Spark plans the
+    ``row_number() = 1`` filter as a group limit, so each task keeps one
+    line per record as it sorts.  Exact repeats tie on every ordering
+    column and are identical, so whichever is kept is the same line.
     """
-    rest = [c for c in records.columns if c != key and c not in order]
-    latest = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_v")
-    return (records.groupBy(key).agg(latest)
-            .select(key, *[F.col(f"_v.{c}").alias(c) for c in list(order) + rest])
-            .select(*records.columns))
+    return _pick_one(records, key, [F.col(c).desc() for c in order])
 
 
 def first_register(records: DataFrame, key: str = "record_id",
                    order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
     """One first line per record: smallest ``recibido_en``, then ``lote``, then ``linea``."""
-    rest = [c for c in records.columns if c != key and c not in order]
-    earliest = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_v")
-    return (records.groupBy(key).agg(earliest)
-            .select(key, *[F.col(f"_v.{c}").alias(c) for c in list(order) + rest])
-            .select(*records.columns))
+    return _pick_one(records, key, [F.col(c).asc() for c in order])
 
 
 def type_register(records: DataFrame, place_labels: DataFrame,

@@ -79,7 +79,8 @@ class Warehouse:
     @cached_property
     def load(self) -> FactLoad:
         return build_fact(self.candidates, self.dim_ubicacion, self.dim_diagnostico,
-                          self.start, self.end, self.onset, self.loaded_at)
+                          self.start, self.end, self.onset, self.loaded_at,
+                          communes=self.tables.communes)
 
     @property
     def fact(self) -> DataFrame:
