@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Tables of the register and the lookups its warehouse needs.
 REGISTER_TABLES: tuple[str, ...] = (
@@ -24,10 +25,10 @@ REGISTER_COLUMNS: tuple[str, ...] = (
 # The 19 text fields of a register line (everything after the delivery columns).
 REGISTER_TEXT_COLUMNS: tuple[str, ...] = REGISTER_COLUMNS[4:]
 
-REGISTER_DDL = (
-    "record_id bigint, lote string, linea bigint, recibido_en timestamp, "
-    + ", ".join(f"{c} string" for c in REGISTER_TEXT_COLUMNS)
-)
+REGISTER_SCHEMA = T.StructType(
+    [T.StructField("record_id", T.LongType()), T.StructField("lote", T.StringType()),
+     T.StructField("linea", T.LongType()), T.StructField("recibido_en", T.TimestampType())]
+    + [T.StructField(c, T.StringType()) for c in REGISTER_TEXT_COLUMNS])
 
 
 def table_path(base_dir: str, name: str) -> str:

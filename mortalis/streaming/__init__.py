@@ -1,0 +1 @@
+"""Structured Streaming jobs over register files arriving in a folder."""
