@@ -50,14 +50,18 @@ def _strip_comments(text: str) -> str:
     return "\n".join(l for l in text.splitlines() if not l.lstrip().startswith("--")).strip()
 
 
-def available() -> list[str]:
-    """Names of the queries that have reference SQL."""
-    return sorted(p.stem for p in HERE.glob("*.sql"))
+def available(folder: Path | str | None = None) -> list[str]:
+    """Names of the queries that have reference SQL (in ``folder``, default this package)."""
+    return sorted(p.stem for p in Path(folder or HERE).glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
-    """One DuckDB statement computing query ``name`` from the register tables."""
-    body = _read(HERE / f"{name}.sql")
+def reference_sql(name: str, folder: Path | str | None = None) -> str:
+    """One DuckDB statement computing query ``name`` from the register tables.
+
+    ``folder`` holds the query's body when it lives outside this package; its
+    building blocks still come from ``fragments/``.
+    """
+    body = _read(Path(folder or HERE) / f"{name}.sql")
     seen: dict[str, None] = {}
     _order(_needs(body), seen)
     ctes = [f"{n} AS (\n{_strip_comments(_fragment(n))}\n)" for n in seen]
