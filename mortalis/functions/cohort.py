@@ -33,15 +33,42 @@ def search_text(columns: Sequence[str]) -> Column:
     return F.lower(F.concat_ws(" ", *parts))
 
 
+# Regex syntax besides the dot; keywords using it are kept as written.
+_PATTERN_SYNTAX = set("^$*+?()[]{}|\\")
+
+
+def _tokens(keyword: str, literal: bool) -> list[str]:
+    """A keyword as regex atoms: escaped characters, or ``.`` kept as a wildcard."""
+    return [re.escape(ch) if literal or ch != "." else "." for ch in keyword.lower()]
+
+
+def _factor(node: dict) -> str:
+    # A node marked as a keyword end matches already (the search is unanchored),
+    # so longer keywords sharing it as a prefix add nothing.
+    if None in node:
+        return ""
+    parts = [atom + _factor(child) for atom, child in node.items()]
+    return parts[0] if len(parts) == 1 else "(?:" + "|".join(parts) + ")"
+
+
 def keyword_pattern(keywords: Sequence[str] = COVID_KEYWORDS, literal: bool = False) -> str:
     """Regular expression matching any keyword anywhere in the text.
 
-    By default keywords are used as patterns, so the dot of ``u07.1`` stands
-    for any single character (``u07x1`` matches, ``u071`` does not).  With
-    ``literal=True`` every keyword must appear as plain text.
+    By default the dot of a keyword stands for any single character
+    (``u07x1`` matches ``u07.1``, ``u071`` does not); with ``literal=True``
+    every keyword must appear as plain text.  Keywords are merged on shared
+    prefixes (``co(?:vid|ronavirus)``), which matches the same texts as the
+    plain alternation with fewer branch attempts per character.
     """
-    alternatives = [re.escape(k.lower()) if literal else k.lower() for k in keywords]
-    return "(?s)(" + "|".join(alternatives) + ")"
+    if not literal and any(ch in _PATTERN_SYNTAX for k in keywords for ch in k):
+        return "(?s)(?:" + "|".join(k.lower() for k in keywords) + ")"
+    trie: dict = {}
+    for k in keywords:
+        node = trie
+        for atom in _tokens(k, literal):
+            node = node.setdefault(atom, {})
+        node[None] = {}
+    return "(?s)" + _factor(trie)
 
 
 def matches_keywords(text: Column, keywords: Sequence[str] = COVID_KEYWORDS,

@@ -36,9 +36,15 @@ def test_no_cause_column_raises():
         cohort_condition(["a", "b"])
 
 
-def test_literal_pattern_escapes_dots():
-    assert r"u07\.1" in keyword_pattern(literal=True)
-    assert "u07.1" in keyword_pattern()
+def test_keyword_patterns_match_like_plain_alternation():
+    import re
+    texts = ["u07x1", "u071", "u07.1", "a covid b", "coronaviru", "sars-cov2", "u07 2", "u07\n1", "nan nan"]
+    for literal in (False, True):
+        words = ["covid", "coronavirus", "sars-cov", "u07.1", "u07.2"]
+        plain = re.compile("(?s)" + "|".join(re.escape(w) if literal else w for w in words))
+        factored = re.compile(keyword_pattern(literal=literal))
+        assert [bool(plain.search(t)) for t in texts] == [bool(factored.search(t)) for t in texts]
+    assert keyword_pattern(["a+b", "c"]) == "(?s)(?:a+b|c)"
 
 
 def test_typing_rules(spark):
