@@ -95,3 +95,22 @@ def test_audit_finds_injected_faults(spark, sf001, scratch):
     found = {(r.tabla, r.regla, r.columna): r.violaciones for r in audit(store).collect()}
     assert found[("dim_ubicacion", "unique", "codigo_comuna")] == 2
     assert found[("dim_ubicacion", "unique", "ubicacion_id")] == 2
+
+
+def test_stored_register_merge_laws(spark, sf001, scratch):
+    from mortalis.operators.register import current_register
+    from mortalis.sources.register_store import CurrentRegister
+    records = RegisterTables(spark, sf001).death_records
+    cut = F.lit("2015-01-01 00:00:00+00:00").cast("timestamp")
+    early, late = records.where(F.col("recibido_en") < cut), records.where(F.col("recibido_en") >= cut)
+    forward = CurrentRegister(spark, os.path.join(scratch, f"reg-{uuid.uuid4().hex[:8]}"), buckets=8)
+    backward = CurrentRegister(spark, os.path.join(scratch, f"reg-{uuid.uuid4().hex[:8]}"), buckets=8)
+    for d in (early, late, late):
+        forward.merge(d)
+    for d in (late, early):
+        backward.merge(d)
+    want = current_register(records)
+    for reg in (forward, backward):
+        got = reg.read()
+        assert got.count() == records.select("record_id").distinct().count()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
