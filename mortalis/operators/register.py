@@ -30,22 +30,25 @@ def with_cohort_flag(records: DataFrame, name: str = "en_cohorte",
     return records.withColumn(name, cohort_condition(records.columns, keywords))
 
 
-def _pick_one(records: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(*order)
+def _pick_one(records: DataFrame, key: str, order: Sequence[Column], clusters: Sequence[str] = ()) -> DataFrame:
+    w = Window.partitionBy(*clusters, key).orderBy(*order)
     return (records.withColumn("_pick", F.row_number().over(w))
             .where(F.col("_pick") == 1).drop("_pick"))
 
 
 def current_register(records: DataFrame, key: str = "record_id",
-                     order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
+                     order: Sequence[str] = DELIVERY_ORDER, clusters: Sequence[str] = ()) -> DataFrame:
     """One current line per record: greatest ``recibido_en``, then ``lote``, then ``linea``.
 
     One shuffle on the record id, then a per-record pick; Spark plans the
     ``row_number() = 1`` filter as a group limit, so each task keeps one
     line per record as it sorts.  Exact repeats tie on every ordering
     column and are identical, so whichever is kept is the same line.
+    ``clusters`` are columns determined by the key (such as a hash bucket of
+    it) that the frame is already partitioned by; the pick then reuses that
+    partitioning instead of shuffling again.
     """
-    return _pick_one(records, key, [F.col(c).desc() for c in order])
+    return _pick_one(records, key, [F.col(c).desc() for c in order], clusters)
 
 
 def first_register(records: DataFrame, key: str = "record_id",

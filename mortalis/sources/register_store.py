@@ -47,7 +47,10 @@ class CurrentRegister:
         if not touched:
             return
         stored = self.read().withColumn("cubeta", _bucket(self.buckets)).where(F.col("cubeta").isin(touched))
-        merged = current_register(stored.unionByName(lines))
+        # One shuffle by bucket: the per-record pick runs inside it and each bucket
+        # ends up in one task, hence one file per bucket.
+        both = stored.unionByName(lines).repartition("cubeta")
+        merged = current_register(both, clusters=("cubeta",))
         # Checkpointed into the shared folder so the buckets can be rewritten from a plan reading them.
         if not self.spark.sparkContext.getCheckpointDir():
             from mortalis.sources.storage import shared_root
