@@ -14,10 +14,27 @@ from pyspark.sql import functions as F
 
 from mortalis.functions.conform import mean_half_up
 from mortalis.functions.people import band_floor
+from mortalis.operators.lookup import bounded
+
+# Dimensions whose size is fixed by construction: the calendar range, the
+# 333-cell person grid and the four place types.
+FIXED_SIZE_DIMS = frozenset({"dim_tiempo", "dim_persona", "dim_lugar_defuncion"})
 
 
 def _dim(wh, name: str, *cols: str) -> DataFrame:
-    return F.broadcast(getattr(wh, name).select(*cols))
+    """A dimension ready to join: broadcast when its size is fixed or checked.
+
+    The commune dimension is checked against the commune lookup it is built
+    from (or its own stored rows).  The diagnosis dimension, a distinct over
+    the cohort's codes, is left to adaptive execution, which broadcasts it
+    once its measured size is small and keeps a shuffle join otherwise.
+    """
+    df = getattr(wh, name).select(*cols)
+    if name in FIXED_SIZE_DIMS:
+        return F.broadcast(df)
+    if name == "dim_ubicacion":
+        return bounded(df, basis=getattr(wh, "communes", None))
+    return df
 
 
 def star(wh, time=(), location=(), person=(), diagnosis=(), place=()) -> DataFrame:
