@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,17 @@ def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     for the commune dimension), counted instead of ``df`` itself so that a
     derived lookup is not computed twice.
     """
-    n = (basis if basis is not None else df).limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    source = basis if basis is not None else df
+    small_enough = _checked.get(source)
+    if small_enough is None:
+        small_enough = source.limit(max_rows + 1).count() <= max_rows
+        _checked[source] = small_enough
+    return F.broadcast(df) if small_enough else df
+
+
+# Size checks already made, per DataFrame object (a DataFrame is an immutable plan,
+# so the same object always describes the same input); entries go with the object.
+_checked: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
 
 
 def small(df: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ class Warehouse:
     def load(self) -> FactLoad:
         return build_fact(self.candidates, self.dim_ubicacion, self.dim_diagnostico,
                           self.start, self.end, self.onset, self.loaded_at,
-                          communes=self.tables.communes)
+                          communes=self.communes)
 
     @property
     def fact(self) -> DataFrame:

@@ -41,13 +41,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class RegisterTables:
-    """Lazy accessors for the register tables of one folder."""
+    """Lazy accessors for the register tables of one folder.
+
+    Each table is opened once per instance (file listing and schema), so a
+    query that joins the same lookup in several places plans one scan source.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in REGISTER_TABLES:
-            return read_table(self.spark, self.base_dir, name)
+            if name not in self._opened:
+                self._opened[name] = read_table(self.spark, self.base_dir, name)
+            return self._opened[name]
         raise AttributeError(name)
