@@ -585,3 +585,52 @@ def delay_nowcast(records: DataFrame, as_of: str = "2022-12-31", horizon_days: i
                     prob.alias("prob_reportado"),
                     F.when(prob > 0, F.col("reportadas") / prob).alias("estimadas"),
                     F.coalesce("definitivas", F.lit(0)).cast("bigint").alias("definitivas")))
+
+
+SEXES: tuple[str, ...] = ("Hombre", "Mujer")
+
+
+def age_sex_rates(wh, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
+    """Yearly COVID-19 deaths per 100,000 by sex and age group, every cell zero-filled.
+
+    Deaths come from the facts (sex and group of their person key);
+    populations are the latest estimates summed over communes.  Deaths of
+    unspecified sex are outside every cell.
+    """
+    deaths = (star(wh, person=("sexo", "grupo_etario")).where(F.col("sexo").isin(*SEXES))
+              .groupBy("anio", "sexo", "grupo_etario").agg(_count().alias("d")))
+    pop = (latest_population(wh.population).groupBy("anio", "sexo", "grupo_etario")
+           .agg(F.sum("poblacion").alias("poblacion")))
+    spine = (wh.spark.range(1).select(_years(first, last))
+             .select("anio", F.explode(F.array(*[F.lit(s) for s in SEXES])).alias("sexo"))
+             .select("anio", "sexo", F.explode(F.array(*[F.lit(g) for _, g in AGE_GROUPS])).alias("grupo_etario")))
+    out = (spine.join(deaths, ["anio", "sexo", "grupo_etario"], "left")
+           .join(pop, ["anio", "sexo", "grupo_etario"], "left"))
+    d = F.coalesce("d", F.lit(0)).cast("bigint")
+    return out.select(F.col("anio").cast("int"), "sexo", "grupo_etario", d.alias("defunciones"),
+                      F.col("poblacion").cast("bigint"), _rate(d, F.col("poblacion")).alias("tasa_100k"))
+
+
+def excess_mortality_by_region(wh, first_base: int = 2015, last_base: int = 2019,
+                               first: int = 2020, last: int = 2022) -> DataFrame:
+    """All-cause deaths per region and month against the same region's mean for that
+    month over the base years.  Records count once (current version) and need a
+    readable date and a commune of the lookup."""
+    communes = bounded(wh.communes.select("codigo_comuna", "codigo_region"))
+    dated = (wh.typed_current.where(F.col("fecha").isNotNull()
+                                    & F.year("fecha").between(first_base, last))
+             .join(communes, "codigo_comuna"))
+    counts = (dated.groupBy("codigo_region", F.year("fecha").alias("anio"), F.month("fecha").alias("mes"))
+              .agg(_count().alias("n")))
+    spine = (regions(wh).select("codigo_region", _months(first_base, last))
+             .select("codigo_region", F.year("_m").alias("anio"), F.month("_m").alias("mes")))
+    full = (spine.join(counts, ["codigo_region", "anio", "mes"], "left")
+            .withColumn("n", F.coalesce("n", F.lit(0))))
+    base_years = last_base - first_base + 1
+    expected = (full.where(F.col("anio").between(first_base, last_base)).groupBy("codigo_region", "mes")
+                .agg((F.sum("n") / F.lit(base_years)).cast("double").alias("esperadas")))
+    obs = full.where(F.col("anio").between(first, last))
+    return (obs.join(expected, ["codigo_region", "mes"])
+            .select("codigo_region", "anio", "mes", F.col("n").cast("bigint").alias("observadas"), "esperadas",
+                    (F.col("n") - F.col("esperadas")).alias("exceso"))
+            .withColumn("p_score", F.when(F.col("esperadas") != 0, F.col("exceso") / F.col("esperadas"))))

@@ -168,3 +168,13 @@ def wave_detection(spark: SparkSession, base_dir: str) -> DataFrame:
 def delay_nowcast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nowcast of recent daily deaths corrected for late registration."""
     return an.delay_nowcast(read_table(spark, base_dir, "death_records"))
+
+
+def age_sex_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly COVID-19 death rates per 100,000 by sex and age group."""
+    return an.age_sex_rates(warehouse(spark, base_dir))
+
+
+def excess_mortality_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-cause monthly deaths per region against the region's 2015-2019 mean."""
+    return an.excess_mortality_by_region(warehouse(spark, base_dir))
