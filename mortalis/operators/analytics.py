@@ -19,7 +19,7 @@ from mortalis.functions.cohort import cohort_condition, matches_keywords, search
 from mortalis.functions.people import AGE_GROUPS
 from mortalis.operators.dimensions import latest_population
 from mortalis.operators.lookup import bounded
-from mortalis.operators.reports import star
+from mortalis.operators.reports import facts, star
 
 FIRST_YEAR = 2019
 LAST_YEAR = 2022
@@ -141,7 +141,7 @@ def weekend_holiday_effect(wh) -> DataFrame:
     """Mean daily facts on working days, weekends and holidays."""
     kind = (F.when(F.col("es_feriado"), F.lit("feriado"))
             .when(F.col("es_fin_semana"), F.lit("fin_de_semana")).otherwise(F.lit("laborable")))
-    counts = wh.fact.groupBy("fecha_id").agg(_count().alias("n"))
+    counts = facts(wh).groupBy("fecha_id").agg(_count().alias("n"))
     days = wh.dim_tiempo.select("fecha_id", kind.alias("tipo_dia"))
     return (days.join(counts, "fecha_id", "left").groupBy("tipo_dia")
             .agg(_count().alias("dias"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("defunciones"))
@@ -313,7 +313,7 @@ def commune_heat_table(wh) -> DataFrame:
 
 def density_correlation(wh, threshold: float = 150.0) -> DataFrame:
     """Pearson correlation of density with the all-year rate, and urban versus rural rates."""
-    deaths = wh.fact.groupBy("ubicacion_id").agg(_count().alias("n"))
+    deaths = facts(wh).groupBy("ubicacion_id").agg(_count().alias("n"))
     c = (wh.dim_ubicacion.where(F.col("densidad_poblacional").isNotNull() & (F.col("poblacion_estimada") > 0))
          .join(deaths, "ubicacion_id", "left")
          .select(F.col("densidad_poblacional").cast("double").alias("dens"),
@@ -405,7 +405,7 @@ def sex_differences(wh) -> DataFrame:
 def age_quantiles_by_year(wh) -> DataFrame:
     """Exact quartiles (linear interpolation), min and max of age per year."""
     q = F.percentile(F.col("edad_fallecimiento"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    agg = wh.fact.groupBy("anio").agg(
+    agg = facts(wh).groupBy("anio").agg(
         _count().alias("n"), q.alias("_q"), F.min("edad_fallecimiento").alias("minimo"),
         F.max("edad_fallecimiento").alias("maximo"))
     return agg.select("anio", "n", F.col("_q")[0].cast("double").alias("q1"),
@@ -417,7 +417,7 @@ def age_quantiles_by_year(wh) -> DataFrame:
 def approx_age_quantiles(wh, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile per year (rank error at most n / accuracy)."""
     q = F.percentile_approx("edad_fallecimiento", [0.5, 0.9], accuracy)
-    agg = wh.fact.groupBy("anio").agg(_count().alias("n"), q.alias("_q"))
+    agg = facts(wh).groupBy("anio").agg(_count().alias("n"), q.alias("_q"))
     return agg.select("anio", "n", F.col("_q")[0].cast("int").alias("mediana_aprox"),
                       F.col("_q")[1].cast("int").alias("p90_aprox"))
 

@@ -28,6 +28,9 @@ FACT_COLUMNS: tuple[str, ...] = (
 class FactLoad:
     fact: DataFrame
     rejects: DataFrame
+    # The same rows without the diagnosis key: reports that never read it avoid
+    # building the diagnosis dimension (a second pass over the candidates).
+    fact_core: DataFrame
 
 
 def reject_reason(start: str, end: str) -> Column:
@@ -59,20 +62,27 @@ def build_fact(candidates: DataFrame, dim_location: DataFrame, dim_diagnosis: Da
     checked = (candidates.join(loc, "codigo_comuna", "left")
                .withColumn("motivo", reject_reason(start, end)))
     rejects = checked.where(F.col("motivo").isNotNull()).select("record_id", "motivo")
-    ok = checked.where(F.col("motivo").isNull()).join(diag, "codigo_diag", "left")
+    accepted = checked.where(F.col("motivo").isNull())
     loaded = loaded_at if loaded_at is not None else F.current_timestamp()
-    fact = ok.select(
-        F.col("record_id").alias("defuncion_id"),
-        cal.date_key(F.col("fecha")).alias("fecha_id"),
-        F.col("ubicacion_id").cast("int"),
-        (F.col("edad") * 3 + conform.sex_position(F.col("sexo"))).cast("int").alias("persona_id"),
-        F.col("diagnostico_id").cast("int"),
-        conform.place_position(F.col("tipo_lugar")).cast("int").alias("lugar_id"),
-        F.lit(1).alias("cantidad_defunciones"),
-        F.col("edad").cast("int").alias("edad_fallecimiento"),
-        cal.days_since(F.col("fecha"), onset).cast("int").alias("dias_desde_inicio_pandemia"),
-        loaded.cast("timestamp").alias("fecha_carga"),
-        F.lit(SOURCE_NAME).alias("fuente_datos"),
-        F.year("fecha").cast("int").alias("anio"),
-    )
-    return FactLoad(fact, rejects)
+
+    def columns(with_diagnosis: bool) -> list[Column]:
+        cols = [
+            F.col("record_id").alias("defuncion_id"),
+            cal.date_key(F.col("fecha")).alias("fecha_id"),
+            F.col("ubicacion_id").cast("int"),
+            (F.col("edad") * 3 + conform.sex_position(F.col("sexo"))).cast("int").alias("persona_id"),
+            conform.place_position(F.col("tipo_lugar")).cast("int").alias("lugar_id"),
+            F.lit(1).alias("cantidad_defunciones"),
+            F.col("edad").cast("int").alias("edad_fallecimiento"),
+            cal.days_since(F.col("fecha"), onset).cast("int").alias("dias_desde_inicio_pandemia"),
+            loaded.cast("timestamp").alias("fecha_carga"),
+            F.lit(SOURCE_NAME).alias("fuente_datos"),
+            F.year("fecha").cast("int").alias("anio"),
+        ]
+        if with_diagnosis:
+            cols.insert(4, F.col("diagnostico_id").cast("int"))
+        return cols
+
+    fact = accepted.join(diag, "codigo_diag", "left").select(*columns(True))
+    core = accepted.select(*columns(False))
+    return FactLoad(fact, rejects, core)

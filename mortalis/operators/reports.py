@@ -37,9 +37,20 @@ def _dim(wh, name: str, *cols: str) -> DataFrame:
     return df
 
 
+def facts(wh) -> DataFrame:
+    """Fact rows for reports that do not read the diagnosis key.
+
+    A warehouse built in memory offers them without the diagnosis lookup, so
+    such reports never build the diagnosis dimension; a stored fact already
+    carries the key and is used as it is.
+    """
+    core = getattr(wh, "fact_core", None)
+    return core if core is not None else wh.fact
+
+
 def star(wh, time=(), location=(), person=(), diagnosis=(), place=()) -> DataFrame:
     """Fact joined to the requested attributes of each dimension (inner joins)."""
-    df = wh.fact
+    df = wh.fact if diagnosis else facts(wh)
     if time:
         df = df.join(_dim(wh, "dim_tiempo", "fecha_id", *[c for c in time if c != "anio"]), "fecha_id")
     if location:
@@ -127,7 +138,7 @@ def case_type_breakdown(wh) -> DataFrame:
 
 def year_share(wh) -> DataFrame:
     """Each year's share of all deaths, flagging the peak year or years."""
-    counts = wh.fact.groupBy("anio").agg(F.count(F.lit(1)).alias("defunciones"))
+    counts = facts(wh).groupBy("anio").agg(F.count(F.lit(1)).alias("defunciones"))
     every = Window.partitionBy()
     return counts.select(
         "anio", "defunciones",

@@ -86,6 +86,11 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return self.load.fact
 
+    @property
+    def fact_core(self) -> DataFrame:
+        """Facts without the diagnosis key (no diagnosis dimension needed)."""
+        return self.load.fact_core
+
     @property
     def rejects(self) -> DataFrame:
         return self.load.rejects
