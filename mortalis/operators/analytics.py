@@ -9,7 +9,6 @@ by a partial aggregate before it meets such a spine.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
