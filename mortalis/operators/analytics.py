@@ -286,21 +286,23 @@ def commune_rate_smoothing(wh) -> DataFrame:
     their own count.
     """
     c = commune_year_rates(wh).where(F.col("poblacion") > 0).withColumn(
-        "r", F.col("defunciones") / F.col("poblacion"))
+        "tasa_c", F.col("defunciones") / F.col("poblacion"))
     g = Window.partitionBy("codigo_region", "anio")
-    R = F.sum("defunciones").over(g) / F.sum("poblacion").over(g)
-    with_r = c.withColumn("R", R).withColumn("pbar", F.avg("poblacion").over(g))
-    s2 = (F.sum(F.col("poblacion") * (F.col("r") - F.col("R")) ** 2).over(g) / F.sum("poblacion").over(g))
-    A = F.greatest(F.lit(0.0), s2 - F.col("R") / F.col("pbar"))
-    scored = with_r.withColumn("A", A)
-    denom = F.col("A") + F.col("R") / F.col("poblacion")
-    weight = F.when(denom > 0, F.col("A") / denom).otherwise(F.lit(0.0))
+    pooled = F.sum("defunciones").over(g) / F.sum("poblacion").over(g)
+    with_r = c.withColumn("tasa_r", pooled).withColumn("pob_media", F.avg("poblacion").over(g))
+    s2 = (F.sum(F.col("poblacion") * (F.col("tasa_c") - F.col("tasa_r")) ** 2).over(g)
+          / F.sum("poblacion").over(g))
+    between = F.greatest(F.lit(0.0), s2 - F.col("tasa_r") / F.col("pob_media"))
+    scored = with_r.withColumn("var_entre", between)
+    denom = F.col("var_entre") + F.col("tasa_r") / F.col("poblacion")
+    weight = F.when(denom > 0, F.col("var_entre") / denom).otherwise(F.lit(0.0))
     scored = scored.withColumn("peso", weight)
     return scored.select(
         "codigo_comuna", "codigo_region", "anio", "defunciones", "poblacion",
-        (F.col("r") * PER_100K).alias("tasa_cruda"), (F.col("R") * PER_100K).alias("tasa_region"),
+        (F.col("tasa_c") * PER_100K).alias("tasa_cruda"), (F.col("tasa_r") * PER_100K).alias("tasa_region"),
         "peso",
-        ((F.col("peso") * F.col("r") + (1 - F.col("peso")) * F.col("R")) * PER_100K).alias("tasa_suavizada"))
+        ((F.col("peso") * F.col("tasa_c") + (1 - F.col("peso")) * F.col("tasa_r")) * PER_100K)
+        .alias("tasa_suavizada"))
 
 
 def commune_heat_table(wh) -> DataFrame:

@@ -70,12 +70,20 @@ def test_trend_projection_matches_least_squares(spark, sf001):
     assert len(proj) == 6 * len(by_region)
 
 
-def test_smoothing_lies_between_commune_and_region(spark, sf001):
-    rows = an.commune_rate_smoothing(warehouse(spark, sf001)).collect()
+def test_smoothing_lies_between_commune_and_region(spark, sf01):
+    rows = an.commune_rate_smoothing(warehouse(spark, sf01)).collect()
     assert rows
     for r in rows:
         lo, hi = sorted((r.tasa_cruda, r.tasa_region))
         assert lo - 1e-9 <= r.tasa_suavizada <= hi + 1e-9 and 0.0 <= r.peso <= 1.0
+    assert any(abs(r.tasa_cruda - r.tasa_region) > 1e-9 for r in rows)
+    # Within a region and year, a larger population never gets a smaller weight.
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.codigo_region, r.anio), []).append((r.poblacion, r.peso))
+    for cells in groups.values():
+        weights = [w for _, w in sorted(cells)]
+        assert all(a <= b + 1e-12 for a, b in zip(weights, weights[1:]))
 
 
 def test_waves_cover_their_peaks(spark, sf01):
