@@ -26,16 +26,16 @@ def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     derived lookup is not computed twice.
     """
     source = basis if basis is not None else df
-    small_enough = _checked.get(source)
-    if small_enough is None:
-        small_enough = source.limit(max_rows + 1).count() <= max_rows
-        _checked[source] = small_enough
-    return F.broadcast(df) if small_enough else df
+    decisions = _checked.setdefault(source, {})
+    if max_rows not in decisions:
+        decisions[max_rows] = source.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if decisions[max_rows] else df
 
 
-# Size checks already made, per DataFrame object (a DataFrame is an immutable plan,
-# so the same object always describes the same input); entries go with the object.
-_checked: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
+# Size checks already made, per DataFrame object and row limit (a DataFrame is an
+# immutable plan, so the same object always describes the same input); entries go
+# with the object.
+_checked: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
 
 
 def small(df: DataFrame) -> DataFrame:

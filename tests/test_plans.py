@@ -39,3 +39,19 @@ def test_year_filter_prunes_fact_partitions(spark, sf001, scratch):
     df = store.fact.where(F.col("anio") == 2021)
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(anio" in plan and "= 2021" in plan
+
+
+def test_size_check_falls_back_to_shuffle_join(spark):
+    from mortalis.operators.lookup import bounded
+    big = spark.range(100).withColumnRenamed("id", "k")
+    lookup = spark.range(50).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        small_plan = _plan(big.join(bounded(lookup, max_rows=60), "k"))
+        large_plan = _plan(big.join(bounded(lookup, max_rows=10), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "BroadcastHashJoin" in small_plan
+    assert "BroadcastHashJoin" not in large_plan and "SortMergeJoin" in large_plan
