@@ -114,3 +114,12 @@ def test_stored_register_merge_laws(spark, sf001, scratch):
         got = reg.read()
         assert got.count() == records.select("record_id").distinct().count()
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_views_are_queryable_by_name(spark, sf001, scratch):
+    store = ws.full_load(spark, os.path.join(scratch, f"views-{uuid.uuid4().hex[:8]}"), RegisterTables(spark, sf001))
+    total = spark.sql("SELECT sum(total_defunciones) AS n FROM v_resumen_diario").first().n
+    assert total == store.fact.count()
+    groups = spark.sql("SELECT sum(total_defunciones) AS n FROM v_analisis_grupo_etario").first().n
+    assert groups == total
+    assert spark.sql("SELECT count(*) AS n FROM dim_tiempo").first().n == 1461
