@@ -54,9 +54,8 @@ def word_spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     every word and the byte after it; and the number of the first word of each text,
     with the number of words at the end.
     """
-    column = column.cast(pa.large_string())
-    joined = pc.binary_join_element_wise(column, "", pa.scalar("\n", pa.large_string())) \
-        if len(column) else column
+    kind = pa.large_string()
+    joined = pc.binary_join_element_wise(column.cast(kind), pa.scalar("", kind), pa.scalar("\n", kind))
     offsets = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset:joined.offset + len(joined) + 1]
     data = np.frombuffer(joined.buffers()[2], np.uint8)[:offsets[-1]]
     inside = ~WHITE[data]
@@ -67,6 +66,27 @@ def word_spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return data, starts, ends, np.searchsorted(starts, offsets)
 
 
+def whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Regroups sorted batches so that rows with equal keys stay together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        changes = np.zeros(batch.num_rows - 1, bool)
+        for key in keys:
+            values = batch.column(key).to_numpy()
+            changes |= values[1:] != values[:-1]
+        last = int(np.flatnonzero(changes)[-1]) + 1 if changes.any() else 0
+        new = bool(held) and any(held[-1].column(k)[-1] != batch.column(k)[0] for k in keys)
+        if last or new:
+            ready = [*held, batch.slice(0, last)]
+            yield pa.Table.from_batches([b for b in ready if b.num_rows])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The rows of ``df``, computed once and kept in the folder that all executors share."""
     shared_root(df.sparkSession)
