@@ -184,7 +184,7 @@ class ChunkTable(dict):
     memory stays bounded whatever the vocabulary of the corpus.
     """
 
-    limit = 800_000
+    limit = 1_500_000
 
     def __init__(self, path: str):
         super().__init__()
@@ -205,9 +205,12 @@ class ChunkTable(dict):
         parts[0] = " " + parts[0]
         return parts
 
+    def texts(self, keys: list[str]) -> list[str]:
+        return [k[1:] if k[:1] == " " else " " + k for k in keys] if self.spaced else keys
+
     def words(self, keys: list[str]) -> list[list[str]]:
         """The words of each chunk, as the tokenizer's own rules cut them."""
-        texts = [k[1:] if k[:1] == " " else " " + k for k in keys] if self.spaced else keys
+        texts = self.texts(keys)
         out: list[list[str]] = [[] for _ in keys]
         if self.spaced:
             plain = [i for i, t in enumerate(texts) if not EDGE_SPACE.search(t)]
@@ -238,12 +241,12 @@ class ChunkTable(dict):
         raise NotImplementedError
 
     def ensure(self, keys) -> None:
-        new = set(keys).difference(self)
+        keys = set(keys)
+        new = [k for k in keys if k not in self]
         if new:
             if len(self) + len(new) > self.limit:
                 self.clear()
-                new = set(keys)
-            new = list(new)
+                new = list(keys)
             for i in range(0, len(new), 20_000):
                 self.learn(new[i:i + 20_000])
 
@@ -279,7 +282,26 @@ class TokenTable(ChunkTable):
             return b"".join([self[k] for k in keys])
 
 
+class LibraryTable(TokenTable):
+    """The same ids, asked of the tokenizers library: new chunks are encoded in one call,
+    with a special token between them, which no merge crosses."""
+
+    def learn(self, keys: list[str]) -> None:
+        mark, number = next(iter(self.special.items()))
+        ids = np.array(self.tokenizer.encode(mark.join(self.texts(keys)), add_special_tokens=False).ids, "<u4")
+        cuts = (4 * np.flatnonzero(np.r_[ids, np.uint32(number)] == number)).tolist()
+        data = ids.tobytes()
+        for key, start, end in zip(keys, [0, *(c + 4 for c in cuts)], cuts):
+            self[key] = data[start:end]
+
+
 @lru_cache(maxsize=2)
 def token_table(path: str) -> TokenTable:
     """The worker's own table for a tokenizer file, kept between tasks."""
     return TokenTable(path)
+
+
+@lru_cache(maxsize=2)
+def library_table(path: str) -> LibraryTable:
+    """The worker's own table of ids from the library, kept between tasks."""
+    return LibraryTable(path)

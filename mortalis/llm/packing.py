@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortalis.llm.bpe import token_table
+from mortalis.llm.bpe import library_table
 from mortalis.llm.corpus import blocks, documents, texts, tokenizer_file
 
 CAPACITY = 1024
@@ -29,7 +29,7 @@ def pieces(docs: DataFrame, path: str, end_id: int, capacity: int = CAPACITY,
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = token_table(path)
+        table = library_table(path)
         for block in blocks(batches):
             rows = block.column("text").to_pylist()
             table.ensure({key for text in rows for key in table.chunks(text)})

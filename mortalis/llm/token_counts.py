@@ -69,8 +69,11 @@ class PrefixTable(ChunkTable):
                 total += 1
             elif part:
                 keys = self.chunks(part)
-                self.ensure(keys)
-                total += sum(map(self.__getitem__, keys))
+                try:
+                    total += sum(map(self.__getitem__, keys))
+                except KeyError:
+                    self.ensure(keys)
+                    total += sum(map(self.__getitem__, keys))
         return total
 
     def word_ends(self, text: str) -> tuple[list[int], list[int]]:
