@@ -14,6 +14,7 @@ from mortalis.llm.bpe import ChunkTable
 from mortalis.llm.corpus import blocks, documents, texts, tokenizer_file
 
 LIMIT = 1024
+HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PrefixTable(ChunkTable):
@@ -23,41 +24,66 @@ class PrefixTable(ChunkTable):
     prefix before it, so each prefix's count is one more than an earlier one's.
     """
 
-    def prefix_counts(self, words: list[str]) -> list[np.ndarray]:
-        """For each word, the tokens of its first 0, 1, 2, ... symbols.
+    def __init__(self, path: str):
+        super().__init__(path)
+        by_size: dict[int, list[str]] = {}
+        for text in self.rules.words:
+            by_size.setdefault(len(text), []).append(text)
+        self.by_size = {}
+        for size, words in by_size.items():
+            code = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(-1, size)
+            hashes = np.zeros(len(words), np.uint64)
+            for i in range(size):
+                hashes = hashes * HASH_BASE + code[:, i]
+            order = np.argsort(hashes)
+            self.by_size[size] = hashes[order], np.array([self.rules.words[w] for w in words])[order]
+
+    def tokens_inside(self, words: list[str], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every vocabulary entry inside a word: the end in the joined words, size and id."""
+        code = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64)
+        start, stop = np.arange(len(code)), np.repeat(np.cumsum(sizes), sizes)
+        hashes, found = np.zeros(len(code), np.uint64), []
+        for size in range(1, min(self.rules.longest, int(sizes.max(initial=0))) + 1):
+            room = start + size <= stop
+            start, stop, hashes = start[room], stop[room], hashes[room]
+            hashes = hashes * HASH_BASE + code[start + size - 1]
+            known, token = self.by_size.get(size, (hashes[:0], start[:0]))
+            if len(known):
+                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                hit = np.flatnonzero(known[at] == hashes)
+                found.append((start[hit] + size, np.full(len(hit), size), token[at[hit]]))
+        return tuple(map(np.concatenate, zip(*found))) if found else (start, start, start)
+
+    def prefix_counts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of the first 0, 1, 2, ... symbols of each word, joined, and where
+        each word's counts end.
 
         All words advance together, one symbol at a time.  The candidates for a
         prefix's last token are the vocabulary entries that end there.
         """
-        rules, n = self.rules, len(words)
-        sizes = np.fromiter(map(len, words), np.int64, n)
-        base = np.cumsum(sizes + 1) - sizes - 1
-        last = np.full(int(sizes.sum()) + n, -1, np.int64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        word = np.repeat(np.arange(len(words)), sizes)
+        last = np.full(len(word) + len(words), -1, np.int64)
         count = np.zeros(len(last), np.int32)
-        get, longest = rules.words.get, rules.longest
-        found = [(b + end, size, token)
-                 for b, word in zip(base.tolist(), words)
-                 for end in range(1, len(word) + 1)
-                 for size in range(1, min(end, longest) + 1)
-                 if (token := get(word[end - size:end])) is not None]
-        at, size, token = np.array(found, np.int64).reshape(-1, 3).T
-        step = at - np.repeat(base, sizes + 1)[at]
+        end, size, token = self.tokens_inside(words, sizes)
+        word = word[end - 1]
+        step = end - (np.cumsum(sizes) - sizes)[word]
         order = np.argsort(step, kind="stable")
-        at, size, token = at[order], size[order], token[order]
-        bounds = np.flatnonzero(np.diff(step[order], prepend=0, append=step.max(initial=0) + 1))
-        for a, b in zip(bounds, bounds[1:]):
-            here, before, new = at[a:b], at[a:b] - size[a:b], token[a:b]
+        at, size, token = (end + word)[order], size[order], token[order]
+        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(step[order])) + 1):
+            here, before, new = at[part], at[part] - size[part], token[part]
             old = last[before]
             fits = old < 0
-            fits[~fits] = ~rules.crossed(old[~fits], new[~fits])
+            fits[~fits] = ~self.rules.crossed(old[~fits], new[~fits])
             last[here[fits]] = new[fits]
             count[here[fits]] = count[before[fits]] + 1
-        return np.split(count, base[1:])
+        return count, np.cumsum(sizes + 1) - 1
 
     def learn(self, keys: list[str]) -> None:
         words = self.words(keys)
         distinct = list({w for ws in words for w in ws})
-        tokens = {w: int(c[-1]) for w, c in zip(distinct, self.prefix_counts(distinct))}
+        counts, ends = self.prefix_counts(distinct)
+        tokens = dict(zip(distinct, counts[ends].tolist()))
         for key, ws in zip(keys, words):
             self[key] = sum([tokens[w] for w in ws])
 
