@@ -251,6 +251,12 @@ class ChunkTable(dict):
                 self.learn(new[i:i + 20_000])
 
 
+    def prepare(self, texts: list[str]) -> None:
+        """Learns the new chunks of many texts together.  Texts with special strings are
+        cut at those first, so their chunks are learned when they are read."""
+        self.ensure(key for text in texts if not self.special_pattern.search(text) for key in self.chunks(text))
+
+
 class TokenTable(ChunkTable):
     """Chunk to its token ids, as little-endian unsigned 32-bit integers."""
 

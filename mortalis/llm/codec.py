@@ -44,7 +44,7 @@ def encode(docs: DataFrame, path: str, digests: bool = False) -> DataFrame:
         table = token_table(path)
         for block in blocks(batches):
             rows = block.column("text").to_pylist()
-            table.ensure({key for text in rows for key in table.chunks(text)})
+            table.prepare(rows)
             ids = table.encode(rows)
             plain = (decode(path, i) for i in ids)
             if digests:

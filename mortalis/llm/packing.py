@@ -32,7 +32,7 @@ def pieces(docs: DataFrame, path: str, end_id: int, capacity: int = CAPACITY,
         table = library_table(path)
         for block in blocks(batches):
             rows = block.column("text").to_pylist()
-            table.ensure({key for text in rows for key in table.chunks(text)})
+            table.prepare(rows)
             out = []
             for doc, ids in zip(block.column("doc_id").to_pylist(), table.encode(rows)):
                 ids += end

@@ -136,8 +136,7 @@ def count_tokens(docs: DataFrame, path: str, limit: int = LIMIT, prefixes: bool
         table = prefix_table(path)
         for block in blocks(batches):
             rows = block.column("text").to_pylist()
-            table.ensure({key for text in rows if not table.special_pattern.search(text)
-                          for key in table.chunks(text)})
+            table.prepare(rows)
             columns = {"doc_id": block.column("doc_id"),
                        "n_bytes": pa.array([len(t.encode()) for t in rows], pa.int64()),
                        "n_tokens": pa.array([table.count(t) for t in rows], pa.int64())}
