@@ -15,6 +15,7 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 NEVER = np.int64(1) << 40
@@ -23,6 +24,8 @@ SPACE_BEFORE_TEXT = re.compile(r" (?=\S)")
 SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 EDGE_SPACE = re.compile(r"\A(?: \s|[^\S ]| ?\Z)|\s\Z")
 ANY_SPACE = re.compile(r"\s")
+# How byte-level tokenizers cut text into words.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class MergeRules:
@@ -250,7 +253,6 @@ class ChunkTable(dict):
             for i in range(0, len(new), 20_000):
                 self.learn(new[i:i + 20_000])
 
-
     def prepare(self, texts: list[str]) -> None:
         """Learns the new chunks of many texts together.  Texts with special strings are
         cut at those first, so their chunks are learned when they are read."""
@@ -289,14 +291,27 @@ class TokenTable(ChunkTable):
 
 
 class LibraryTable(TokenTable):
-    """The same ids, asked of the tokenizers library: new chunks are encoded in one call,
-    with a special token between them, which no merge crosses."""
+    """The same ids for a byte-level file whose ids follow the order of its merges, from
+    the tiktoken library: new chunks are encoded in one call, with a special token
+    between them, which no merge crosses."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        if not self.spaced or (np.diff(self.rules.merged) <= 0).any():
+            raise ValueError(f"{path} is not a byte-level vocabulary in the order of its merges")
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as themselves
+        others = [b for b in range(256) if b not in plain]
+        byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks = {bytes(map(byte.__getitem__, text)): i for text, i in self.rules.vocab.items()
+                 if text not in self.special}
+        self.library = tiktoken.Encoding(path, pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks,
+                                         special_tokens=self.special)
 
     def learn(self, keys: list[str]) -> None:
         mark, number = next(iter(self.special.items()))
-        ids = np.array(self.tokenizer.encode(mark.join(self.texts(keys)), add_special_tokens=False).ids, "<u4")
+        ids = self.library.encode_to_numpy(mark.join(self.texts(keys)), allowed_special={mark})
         cuts = (4 * np.flatnonzero(np.r_[ids, np.uint32(number)] == number)).tolist()
-        data = ids.tobytes()
+        data = ids.astype("<u4").tobytes()
         for key, start, end in zip(keys, [0, *(c + 4 for c in cuts)], cuts):
             self[key] = data[start:end]
 
