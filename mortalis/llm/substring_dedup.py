@@ -51,45 +51,70 @@ def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return range_hashes(BYTE_VALUES[data], starts, ends), first
 
 
-def hits(key: tuple[np.ndarray, ...], doc: np.ndarray, at: np.ndarray, first_known: bool) -> pa.RecordBatch:
-    """One row for each place of a key, of which only the first in the batch keeps it.
+DEALT = "shard int, key0 binary, key1 binary, doc_id binary, at binary"
 
-    That a later place repeats an earlier one is known here already: it is marked and
-    gets a key of its own, so a passage that fills a third of the corpus still sends one
-    row per batch to the task of its key.  ``first_known`` also marks the first place.
+
+def deal(shards: int, key: tuple[np.ndarray, ...], doc: np.ndarray, at: np.ndarray,
+         first_known: bool) -> pa.RecordBatch:
+    """Deals places to shards by their key, as one row of packed arrays per shard.
+
+    Only the first place of a key in the batch brings it along.  That the later ones
+    repeat it is known here already, so they travel without a key, to any shard: a
+    passage that fills a third of the corpus sends its shard one place per batch.
+    ``first_known`` sends the first place of a repeated key both ways.
     """
     order = np.lexsort((at, doc, *key))
     key, doc, at = [k[order] for k in key], doc[order], at[order]
-    same = np.zeros(len(doc), bool)
-    same[1:] = np.logical_and.reduce([k[1:] == k[:-1] for k in key])
-    known = same.copy()
-    if first_known:
-        known[:-1] |= same[1:]
-    own = mix(doc.astype(np.uint64) * np.uint64(BASE) + at.astype(np.uint64))
-    key = [np.where(same, mix(own + np.uint64(i)), k).view(np.int64) for i, k in enumerate(key)]
-    return pa.RecordBatch.from_arrays([*map(pa.array, key), pa.array(doc), pa.array(at), pa.array(known)],
-                                      names=[*(f"key{i}" for i in range(len(key))), "doc_id", "at", "known"])
-
-
-def repeated(rows: DataFrame, keys: list[str], first_too: bool) -> DataFrame:
+    same = np.zeros(len(doc) + 1, bool)
+    same[1:-1] = np.logical_and.reduce([k[1:] == k[:-1] for k in key])
+    known = same[:-1] | same[1:] if first_known else same[:-1]
+    rows: dict[str, list] = {name: [] for name in ("shard", "key0", "key1", "doc_id", "at")}
+    shard_of = {True: (key[0] % np.uint64(shards)).astype(np.int32), False: at % shards}
+    for keyed, chosen in ((True, np.flatnonzero(~same[:-1])), (False, np.flatnonzero(known))):
+        shard = shard_of[keyed][chosen]
+        chosen = chosen[np.lexsort((at[chosen], doc[chosen], shard))]
+        shard = shard_of[keyed][chosen]
+        for part in np.split(chosen, np.flatnonzero(np.diff(shard)) + 1) if len(chosen) else ():
+            rows["shard"].append(shard_of[keyed][part[0]])
+            for i in range(2):
+                rows[f"key{i}"].append(key[i][part].tobytes() if keyed and i < len(key) else b"")
+            rows["doc_id"].append(doc[part].tobytes())
+            rows["at"].append(at[part].tobytes())
+    return pa.RecordBatch.from_pydict({"shard": pa.array(rows.pop("shard"), pa.int32()),
+                                       **{name: pa.array(data, pa.binary()) for name, data in rows.items()}})
+
+
+def repeated(rows: DataFrame, first_too: bool) -> DataFrame:
     """``doc_id`` and ``places``, the sorted places whose key occurs earlier in the
     corpus, or with ``first_too`` anywhere else."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in whole_runs(batches, keys):
-            same = np.logical_and.reduce([k[1:] == k[:-1] for k in (part.column(c).to_numpy() for c in keys)])
-            found = part.column("known").to_numpy().copy()
-            found[1:] |= same
-            if first_too:
-                found[:-1] |= same
-            chosen = part.select(["doc_id", "at"]).filter(pa.array(found))
-            yield from chosen.combine_chunks().to_batches()
-
-    return (rows.repartition(*keys).sortWithinPartitions(*keys, "doc_id", "at")
+        for part in whole_runs(batches, ["shard"]):
+            shard = part.column("shard").to_numpy()
+            cuts = np.r_[0, np.flatnonzero(np.diff(shard)) + 1, len(shard)]
+            for a, b in zip(cuts, cuts[1:]):
+                one = part.slice(a, b - a)
+                has_key = np.array([len(k) > 0 for k in one["key0"].to_pylist()])
+                for keyed in (one.filter(pa.array(has_key)), one.filter(pa.array(~has_key))):
+                    key0, key1, doc, at = (np.frombuffer(b"".join(keyed[name].to_pylist()), kind) for name, kind in (
+                        ("key0", np.uint64), ("key1", np.uint32), ("doc_id", np.int64), ("at", np.int32)))
+                    if len(key0):
+                        order = np.lexsort((at, doc, *([key1] if len(key1) else []), key0))
+                        key0, doc, at = key0[order], doc[order], at[order]
+                        same = np.zeros(len(doc) + 1, bool)
+                        same[1:-1] = key0[1:] == key0[:-1]
+                        if len(key1):
+                            key1 = key1[order]
+                            same[1:-1] &= key1[1:] == key1[:-1]
+                        found = same[:-1] | same[1:] if first_too else same[:-1]
+                        doc, at = doc[found], at[found]
+                    yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(at)], names=["doc_id", "at"])
+
+    return (rows.repartition("shard").sortWithinPartitions("shard")
             .mapInArrow(run, "doc_id long, at int")
             .groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("places")))
 
 
-def anchors(docs: DataFrame, window: int) -> DataFrame:
+def anchors(docs: DataFrame, window: int, shards: int) -> DataFrame:
     """Hashes of the word sequences at the positions of the cover."""
     length = window - PERIOD + 1
 
@@ -105,15 +130,15 @@ def anchors(docs: DataFrame, window: int) -> DataFrame:
                 found.append((range_hashes(words, use, use + length), doc[use], at[use].astype(np.int32)))
             if found:
                 key, doc, at = map(np.concatenate, zip(*found))
-                yield hits((key,), doc, at, first_known=True)
+                yield deal(shards, (key,), doc, at, first_known=True)
 
-    return docs.mapInArrow(run, "key0 long, doc_id long, at int, known boolean")
+    return docs.mapInArrow(run, DEALT)
 
 
-def windows(docs: DataFrame, window: int) -> DataFrame:
-    """128-bit hashes of the windows that hold one of the anchors in ``places``."""
+def windows(docs: DataFrame, window: int, shards: int) -> DataFrame:
+    """96-bit hashes of the windows that hold one of the anchors in ``places``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, limit=16 << 20):
             words, first = hashed_words(block.column("text"))
             sizes, places = np.diff(first), block.column("places")
             anchor = places.flatten().to_numpy() + np.repeat(first[:-1], places.value_lengths().to_numpy())
@@ -123,10 +148,11 @@ def windows(docs: DataFrame, window: int) -> DataFrame:
             np.add.at(near, np.maximum(anchor - PERIOD + 1, np.repeat(first[:-1], places.value_lengths().to_numpy())), 1)
             use = np.flatnonzero((np.cumsum(near)[:-1] > 0) & (at + window <= np.repeat(sizes, sizes)))
             doc = np.repeat(block.column("doc_id").to_numpy(), sizes)
-            key = tuple(range_hashes(w, use, use + window) for w in (words, mix(words + np.uint64(1))))
-            yield hits(key, doc[use], at[use].astype(np.int32), first_known=False)
+            key = (range_hashes(words, use, use + window),
+                   (range_hashes(mix(words + np.uint64(1)), use, use + window) >> np.uint64(32)).astype(np.uint32))
+            yield deal(shards, key, doc[use], at[use].astype(np.int32), first_known=False)
 
-    return docs.mapInArrow(run, "key0 long, key1 long, doc_id long, at int, known boolean")
+    return docs.mapInArrow(run, DEALT)
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -134,10 +160,17 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     sequence starts earlier, in a smaller id or before in the same text."""
     if window < PERIOD:
         raise ValueError(f"a window needs at least {PERIOD} words")
-    rows = texts(docs)
-    anchored = repeated(anchors(rows, window), ["key0"], first_too=True)
+    rows = identified(texts(docs))
+    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    anchored = repeated(anchors(rows, window, shards), first_too=True)
     candidates = rows.join(anchored.hint("shuffle_hash"), "doc_id")
-    return repeated(windows(candidates, window), ["key0", "key1"], first_too=False)
+    return repeated(windows(candidates, window, shards), first_too=False)
+
+
+def identified(rows: DataFrame) -> DataFrame:
+    """A null id read as -1.  Ids that are never null also let Spark shuffle the texts
+    once for all joins."""
+    return rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1).cast("long")))
 
 
 def cut(text: str | None, places, window: int) -> tuple[str, int, int]:
@@ -180,6 +213,6 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 def shortened_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of words, how many repeated earlier passages, and a digest
     of the words that are left."""
-    docs = remove_repeats(texts(documents(spark, folder)))
+    docs = remove_repeats(identified(texts(documents(spark, folder))))
     kept = F.regexp_replace(F.trim(F.translate("text", "\t\n\x0b\f\r", "     ")), " +", " ")
     return docs.select("doc_id", "removal.n_words", "removal.n_removed", F.sha2(kept, 256).alias("kept_sha256"))
