@@ -161,7 +161,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     if window < PERIOD:
         raise ValueError(f"a window needs at least {PERIOD} words")
     rows = identified(texts(docs))
-    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     anchored = repeated(anchors(rows, window, shards), first_too=True)
     candidates = rows.join(anchored.hint("shuffle_hash"), "doc_id")
     return repeated(windows(candidates, window, shards), first_too=False)
