@@ -532,60 +532,46 @@ def cause_pair_counts(wh) -> DataFrame:
     return pairs.withColumn("share", F.col("registros") / F.sum("registros").over(Window.partitionBy()))
 
 
-def delay_nowcast(records: DataFrame, as_of: str = "2022-12-31", horizon_days: int = 90,
-                  max_delay_days: int = 365, training_days: int = 365) -> DataFrame:
+def delay_nowcast(records: DataFrame, as_of: str = "2022-12-31", horizon_days: int = 90) -> DataFrame:
     """Nowcast of deaths per day for the ``horizon_days`` before ``as_of``.
 
-    Only lines that had arrived by the end of ``as_of`` (UTC) are used.  The
-    reporting-delay distribution F(e) (share of records first delivered
-    within ``e`` days of death, among those delivered within
-    ``max_delay_days``) is learnt from deaths of the ``training_days`` that
-    ended ``max_delay_days`` before ``as_of``, whose deliveries are complete.
-    Each recent day's known count is divided by F(days elapsed).  The final
-    count from the whole register is returned beside it for evaluation.
+    Only lines that had arrived by the end of ``as_of`` (UTC) are used, but all of them,
+    however late.  Among the records whose death lies at least ``k`` days back and that
+    arrived within ``k`` days, h(k) is the share that took exactly ``k``.  The share of a
+    day's deaths known after ``e`` days is then the product of 1 - h(k) over all k > e.
+    Each recent day's known count is divided by it.  The final count from the whole
+    register is returned beside it for evaluation.
     """
     from mortalis.operators.register import first_register
     cut = F.lit(as_of).cast("date")
-    first = first_register(records.where(conform.utc_date(F.col("recibido_en")) <= cut))
-    first = first.select(conform.parse_date(F.col("fecha_def")).alias("fecha"),
-                         conform.utc_date(F.col("recibido_en")).alias("llegada"))
-    first = first.where(F.col("fecha").isNotNull()).withColumn(
-        "retraso", F.greatest(F.lit(0), F.datediff("llegada", "fecha")))
-    train_end = F.date_sub(cut, max_delay_days)
-    train = first.where((F.col("fecha") <= train_end)
-                        & (F.col("fecha") > F.date_sub(train_end, training_days))
-                        & (F.col("retraso") <= max_delay_days))
-    hist = train.groupBy("retraso").agg(_count().alias("n"))
-    cdf = hist.select("retraso", (F.sum("n").over(Window.orderBy("retraso").rowsBetween(
-        Window.unboundedPreceding, 0)) / F.sum("n").over(Window.partitionBy())).alias("F"))
-    recent = first.where(F.col("fecha") > F.date_sub(cut, horizon_days)).groupBy("fecha").agg(
-        _count().alias("reportadas"))
-    spine = (records.sparkSession.range(1)
-             .select(F.explode(F.sequence(F.date_sub(cut, horizon_days - 1), cut)).alias("fecha")))
-    days = (spine.join(recent, "fecha", "left")
-            .select("fecha", F.coalesce("reportadas", F.lit(0)).alias("reportadas"),
-                    F.datediff(cut, F.col("fecha")).alias("dias_transcurridos")))
-    # F at the largest learnt delay not above the elapsed days: an as-of lookup done by
-    # ordering learnt delays and days on one axis and carrying the last F forward.
-    steps = cdf.select(F.col("retraso").alias("k"), F.lit(0).alias("_day"), "F",
-                       F.lit(None).cast("date").alias("fecha"), F.lit(None).cast("bigint").alias("reportadas"))
-    wanted = days.select(F.col("dias_transcurridos").alias("k"), F.lit(1).alias("_day"),
-                         F.lit(None).cast("double").alias("F"), "fecha",
-                         F.col("reportadas").cast("bigint"))
-    axis = Window.orderBy("k", "_day").rowsBetween(Window.unboundedPreceding, 0)
-    best = (steps.unionByName(wanted)
-            .withColumn("_f", F.last("F", ignorenulls=True).over(axis))
-            .where(F.col("_day") == 1)
-            .select("fecha", "reportadas", F.col("k").alias("dias_transcurridos"), "_f"))
-    final = (first_register(records).select(conform.parse_date(F.col("fecha_def")).alias("fecha"))
-             .where(F.col("fecha") > F.date_sub(cut, horizon_days)).groupBy("fecha")
-             .agg(_count().alias("definitivas")))
-    prob = F.coalesce(F.col("_f"), F.lit(0.0))
-    return (best.join(final, "fecha", "left")
-            .select("fecha", F.col("reportadas").cast("bigint"), F.col("dias_transcurridos").cast("int"),
-                    prob.alias("prob_reportado"),
-                    F.when(prob > 0, F.col("reportadas") / prob).alias("estimadas"),
-                    F.coalesce("definitivas", F.lit(0)).cast("bigint").alias("definitivas")))
+    first = (first_register(records.where(conform.utc_date(F.col("recibido_en")) <= cut))
+             .select(conform.parse_date(F.col("fecha_def")).alias("fecha"),
+                     conform.utc_date(F.col("recibido_en")).alias("llegada")).where(F.col("fecha") <= cut))
+    delay = F.greatest(F.lit(0), F.datediff("llegada", "fecha"))
+    each = first.groupBy(delay.alias("retraso"), F.datediff(cut, "fecha").alias("edad")).agg(_count().alias("n"))
+    zero = F.lit(0).cast("long")
+    spine = records.sparkSession.range(horizon_days).select(F.col("id").cast("int").alias("dias_transcurridos"))
+    # One histogram over days: records by delay and by age.  Its rows are days, so the
+    # running sums stay small whatever the register's size.
+    days = (each.select("retraso", "n", zero).union(each.select("edad", zero, "n"))
+            .union(spine.select("dias_transcurridos", zero, zero)).toDF("k", "con_retraso", "con_edad")
+            .groupBy("k").agg(F.sum("con_retraso").alias("con_retraso"), F.sum("con_edad").alias("con_edad")))
+    up, later = Window.orderBy("k"), Window.orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, -1)
+    at_risk = F.sum("con_retraso").over(up) - F.sum("con_edad").over(up) + F.col("con_edad")
+    hazard = F.when(F.col("con_retraso") > 0, F.col("con_retraso") / at_risk).otherwise(0.0)
+    log_stays = F.when(F.col("h") < 1, F.log1p(-F.col("h"))).otherwise(float("-inf"))
+    known = (days.withColumn("h", hazard)
+             .select(F.col("k").alias("dias_transcurridos"),
+                     F.exp(F.coalesce(F.sum(log_stays).over(later), F.lit(0.0))).alias("prob_reportado")))
+    recent = (first.groupBy(F.datediff(cut, "fecha").alias("dias_transcurridos")).agg(_count().alias("reportadas")))
+    final = (first_register(records).groupBy(F.datediff(cut, conform.parse_date(F.col("fecha_def")))
+                                             .alias("dias_transcurridos")).agg(_count().alias("definitivas")))
+    reported, share = F.coalesce("reportadas", zero), F.col("prob_reportado")
+    return (spine.join(known, "dias_transcurridos").join(recent, "dias_transcurridos", "left")
+            .join(final, "dias_transcurridos", "left")
+            .select(F.date_sub(cut, F.col("dias_transcurridos")).alias("fecha"), reported.alias("reportadas"),
+                    "dias_transcurridos", share, F.when(share > 0, reported / share).alias("estimadas"),
+                    F.coalesce("definitivas", zero).alias("definitivas")))
 
 
 SEXES: tuple[str, ...] = ("Hombre", "Mujer")

@@ -52,5 +52,6 @@ def non_null_profile(df: DataFrame) -> DataFrame:
 
 
 def row_hash(df: DataFrame) -> Column:
-    """64-bit hash of every column of a row (nulls included), to group identical lines."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+    """64-bit hash of every column of a row, to group identical lines.  The hash function
+    skips nulls, so which columns are null is hashed too."""
+    return F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])

@@ -1,5 +1,5 @@
--- Nowcast as of 2022-12-31 over the last 90 days; delays learnt from deaths of the year
--- ending 365 days earlier, counting deliveries within 365 days.
+-- Nowcast as of 2022-12-31 over the last 90 days; delays learnt from every record that had
+-- arrived: h is the share, among records that could and did arrive within k days, that took k.
 WITH firsts AS (
   SELECT * FROM death_records WHERE CAST(timezone('UTC', recibido_en) AS DATE) <= DATE '2022-12-31'
   QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY recibido_en, lote, linea) = 1),
@@ -13,7 +13,7 @@ k AS (
              THEN CAST(try_strptime(trim(fecha_def), '%Y-%m-%d') AS DATE)
            WHEN regexp_full_match(trim(fecha_def), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
              THEN CAST(try_strptime(trim(fecha_def), '%d/%m/%Y') AS DATE) END AS fecha
-    FROM firsts) WHERE fecha IS NOT NULL),
+    FROM firsts) WHERE fecha <= DATE '2022-12-31'),
 fin AS (
   SELECT fecha, count(*) AS definitivas FROM (
     SELECT CASE WHEN regexp_full_match(trim(fecha_def), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -21,17 +21,16 @@ fin AS (
            WHEN regexp_full_match(trim(fecha_def), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
              THEN CAST(try_strptime(trim(fecha_def), '%d/%m/%Y') AS DATE) END AS fecha
     FROM finals) WHERE fecha > DATE '2022-12-31' - 90 GROUP BY fecha),
-tr AS (SELECT retraso, count(*) AS n FROM k
-       WHERE fecha <= DATE '2022-12-31' - 365 AND fecha > DATE '2022-12-31' - 730 AND retraso <= 365
-       GROUP BY retraso),
-cdf AS (SELECT retraso, sum(n) OVER (ORDER BY retraso ROWS UNBOUNDED PRECEDING) / sum(n) OVER () AS fp FROM tr),
+h AS (SELECT d.retraso, d.n / (SELECT count(*) FROM k WHERE k.retraso <= d.retraso
+                                AND DATE '2022-12-31' - k.fecha >= d.retraso) AS h
+      FROM (SELECT retraso, count(*) AS n FROM k GROUP BY retraso) d),
 rec AS (SELECT fecha, count(*) AS reportadas FROM k WHERE fecha > DATE '2022-12-31' - 90 GROUP BY fecha),
 sp AS (SELECT CAST(d AS DATE) AS fecha FROM range(DATE '2022-10-03', DATE '2023-01-01', INTERVAL 1 DAY) t(d)),
 days AS (SELECT sp.fecha, coalesce(rec.reportadas, 0) AS reportadas,
            CAST(DATE '2022-12-31' - sp.fecha AS INTEGER) AS dias_transcurridos
          FROM sp LEFT JOIN rec USING (fecha)),
-p AS (SELECT days.*, coalesce((SELECT cdf.fp FROM cdf WHERE cdf.retraso <= days.dias_transcurridos
-                               ORDER BY cdf.retraso DESC LIMIT 1), 0.0) AS prob_reportado FROM days)
+p AS (SELECT days.*, coalesce((SELECT product(1 - h.h) FROM h WHERE h.retraso > days.dias_transcurridos), 1.0)
+        AS prob_reportado FROM days)
 SELECT p.fecha, CAST(p.reportadas AS BIGINT) AS reportadas, p.dias_transcurridos, p.prob_reportado,
   CASE WHEN p.prob_reportado > 0 THEN p.reportadas / p.prob_reportado END AS estimadas,
   CAST(coalesce(fin.definitivas, 0) AS BIGINT) AS definitivas

@@ -105,3 +105,25 @@ def test_nowcast_is_no_worse_than_raw_counts_on_held_out_days(spark, sf01):
     est = sum(abs(r.definitivas - (r.estimadas if r.estimadas is not None else r.reportadas)) for r in rows)
     assert est <= raw
     assert all(r.reportadas <= r.definitivas for r in rows)
+
+
+def test_nowcast_counts_deliveries_however_late(spark):
+    # Made-up records: every death is registered at once or, one in four, 700 days later.
+    from datetime import date, datetime, timedelta
+    end, rows = date(2022, 12, 31), []
+    for age in range(1500):
+        for i in range(4):
+            death = end - timedelta(days=age)
+            arrival = death + timedelta(days=700 if i == 0 else 0)
+            rows.append((4 * age + i, "DEF-1", i, datetime(arrival.year, arrival.month, arrival.day, 12), str(death)))
+    records = spark.createDataFrame(rows, "record_id long, lote string, linea long, recibido_en timestamp, "
+                                          "fecha_def string")
+    for row in an.delay_nowcast(records, horizon_days=30).collect():
+        assert row.reportadas == 3 and row.definitivas == 4
+        assert abs(row.prob_reportado - 0.75) < 1e-9 and abs(row.estimadas - 4) < 1e-9
+
+
+def test_row_hash_tells_which_column_is_null(spark):
+    from mortalis.operators.profiles import row_hash
+    df = spark.createDataFrame([("x", None), (None, "x")], "a string, b string")
+    assert df.select(row_hash(df)).distinct().count() == 2

@@ -3,6 +3,8 @@
 import os
 import uuid
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from mortalis.operators.warehouse_audit import audit
@@ -84,6 +86,51 @@ def test_incremental_batches_equal_one_load(spark, sf001, scratch):
     assert store.rejects.count() == wh.rejects.count()
 
 
+def test_a_death_that_leaves_its_year_is_counted_once(spark, sf001, scratch, monkeypatch):
+    tables = RegisterTables(spark, sf001)
+    args = (tables.place_labels, tables.icd_codes, tables.communes)
+    fact = warehouse(spark, sf001).fact.select(F.col("defuncion_id").alias("record_id"), "anio")
+    years = {r.anio: r.record_id for r in fact.where("anio IN (2020, 2021)").groupBy("anio")
+             .agg(F.min("record_id").alias("record_id")).collect()}
+    line = lambda i: tables.death_records.where(F.col("record_id") == i).orderBy(F.desc("recibido_en")).limit(1)
+    moved = (line(years[2020]).withColumn("fecha_def", F.lit("2021-05-05")).withColumn("anio", F.lit("2021"))
+             .withColumn("recibido_en", F.lit("2027-01-01").cast("timestamp")))
+
+    def loaded():
+        store = ws.prepare(spark, os.path.join(scratch, f"move-{uuid.uuid4().hex[:8]}"), tables)
+        ws.apply_batch(store, line(years[2020]).union(line(years[2021])), "b0", *args)
+        assert {r.anio for r in store.fact.collect()} == {2020, 2021}
+        return store
+
+    def check(store):
+        assert [r.anio for r in store.fact.collect()] == [2021, 2021]
+        summary = store.read("agg_mensual_region").collect()
+        assert {r.anio for r in summary} == {2021} and sum(r.total_defunciones for r in summary) == 2
+
+    store = loaded()
+    ws.apply_batch(store, moved, "b1", *args)
+    check(store)
+
+    store = loaded()  # this load stops between the fact table and the summary, and is repeated
+    with monkeypatch.context() as patch:
+        patch.setattr(ws, "monthly_location_summary", lambda _: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            ws.apply_batch(store, moved, "b1", *args)
+    ws.apply_batch(store, moved, "b1", *args)
+    check(store)
+
+
+def test_a_full_reload_takes_over_changed_labels(spark, sf001, scratch):
+    tables = RegisterTables(spark, sf001)
+    store = ws.full_load(spark, os.path.join(scratch, f"labels-{uuid.uuid4().hex[:8]}"), tables)
+    keys = {r.codigo_diag: r.diagnostico_id for r in store.dim_diagnostico.collect()}
+    ws.apply_batch(store, tables.death_records, "completa", tables.place_labels,
+                   tables.icd_codes.withColumn("glosa_grupo", F.lit("otra")), tables.communes, replace_all=True)
+    rows = store.dim_diagnostico.collect()
+    assert {r.codigo_diag: r.diagnostico_id for r in rows} == keys
+    assert {r.glosa_grupo for r in rows} <= {"otra", None}
+
+
 def test_audit_finds_injected_faults(spark, sf001, scratch):
     root = os.path.join(scratch, f"audit-{uuid.uuid4().hex[:8]}")
     store = ws.full_load(spark, root, RegisterTables(spark, sf001))
