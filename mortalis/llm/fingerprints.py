@@ -8,7 +8,6 @@ texts, so that texts with the same sequences borrow alike.
 
 from __future__ import annotations
 
-import random
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,11 +21,13 @@ BITS = 8
 PROBES = 12
 VALUE_BITS = 56
 LARGEST = (1 << VALUE_BITS) - 1
+LOW_MASK = (1 << BITS) - 1
+PRIME = BINS + 1
 
 
-def _literal(values) -> Column:
+def _literal(values, kind: str = "bigint") -> Column:
     """A constant array, written as one SQL literal that is evaluated once."""
-    return F.from_json(F.lit(str(list(values))), "array<bigint>")
+    return F.from_json(F.lit(str(list(values))), f"array<{kind}>")
 
 
 def with_signature(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -35,37 +36,45 @@ def with_signature(df: DataFrame, text: str, name: str) -> DataFrame:
     A text of fewer than five words is one sequence; one without words has the
     signature of the empty sequence.
     """
-    words, hashes, lowest, filled = (f"_{name}_{x}" for x in ("words", "hashes", "lowest", "filled"))
+    words, hashes, lowest, lows, filled = (f"_{name}_{x}" for x in ("words", "hashes", "lowest", "lows", "filled"))
     bin_of = lambda h: F.shiftright(h, VALUE_BITS)
-    empty = lambda h: h.bitwiseAND(F.lit(LARGEST)) == LARGEST
     # One marker per bin, larger than any hash in it: a bin whose marker comes first is empty.
     markers = F.transform(F.sequence(F.lit(-BINS // 2), F.lit(BINS // 2 - 1)),
                           lambda b: F.shiftleft(b.cast("long"), VALUE_BITS).bitwiseOR(F.lit(LARGEST)))
     df = df.withColumn(words, F.split(F.trim(F.translate(text, "\t\n\x0b\f\r", "     ")), " +"))
     df = df.withColumn(hashes, F.sort_array(F.concat(markers, F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(words) - (WORDS - 1), F.lit(1))),
-        lambda i: F.xxhash64(F.slice(words, i, WORDS))))))
+        F.sequence(F.lit(0), F.greatest(F.size(words) - WORDS, F.lit(0))),
+        lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WORDS)])))))
     df = df.withColumn(lowest, F.filter(hashes, lambda h, i: (i == 0) | (bin_of(h) != bin_of(F.get(hashes, i - 1)))))
-    df = df.withColumn(filled, F.filter(lowest, lambda h: ~empty(h)))
+    df = df.withColumn(lows, F.transform(lowest, lambda h: F.when(
+        h.bitwiseAND(F.lit(LARGEST)) != LARGEST, h.bitwiseAND(F.lit(LOW_MASK)).cast("int"))))
+    df = df.withColumn(filled, F.filter(F.transform(lows, lambda v, i: (i + 1) * (1 << BITS) + v),
+                                        lambda v: v.isNotNull()))
+    return (df.withColumn(name, F.when(F.size(filled) == BINS, F.col(lows)).otherwise(_densified(lows, filled)))
+            .drop(words, hashes, lowest, lows, filled))
 
-    draw = random.Random(1)
-    probes = [F.array(*[F.lit(draw.randrange(BINS)) for _ in range(BINS)]) for _ in range(PROBES)]
-    full = lambda h: F.when(~empty(h), h)
 
-    def borrowed(i: Column) -> Column:
-        tries = [full(F.get(lowest, F.get(p, i))) for p in probes]
-        # Few bins are filled if all probes fail: take the first of them in an order of the bin's own.
-        rank = F.transform(filled, lambda h: F.struct(F.xxhash64(i, bin_of(h)).alias("rank"), h.alias("hash")))
-        return F.coalesce(*tries, F.array_min(rank)["hash"])
+def _densified(lows: str, filled: str) -> Column:
+    """``lows`` with every null replaced by the value of the first filled bin on that bin's own route.
 
-    value = F.transform(lowest, lambda h, i: F.coalesce(full(h), borrowed(i)).bitwiseAND(F.lit((1 << BITS) - 1)))
-    return df.withColumn(name, value).drop(words, hashes, lowest, filled)
+    Bin ``b`` (from 1) visits the bins ``b * k`` modulo a prime for k = 2, 3, ...: each route
+    passes every bin once, and no two routes meet at the same step.  If the first steps find
+    nothing, few bins are filled, and the earliest of those on the route is looked up instead.
+    """
+    routes = [_literal([(b * k) % PRIME - 1 for b in range(1, BINS + 1)], "int") for k in range(2, 2 + PROBES)]
+    inverse = _literal([pow(b, -1, PRIME) for b in range(1, BINS + 1)], "int")
+    step = lambda v, i: (F.shiftright(v, BITS) * F.get(inverse, i)) % PRIME
+    earliest = lambda i: F.array_min(F.transform(
+        filled, lambda v: step(v, i) * (1 << BITS) + v.bitwiseAND(F.lit(LOW_MASK)))).bitwiseAND(F.lit(LOW_MASK))
+    probed = lambda i: F.coalesce(*[F.get(lows, F.get(r, i)) for r in routes], earliest(i))
+    return F.transform(lows, lambda v, i: F.coalesce(
+        v, F.when(F.size(filled) > PROBES, probed(i)).otherwise(earliest(i))))
 
 
 def packed(signature: str) -> Column:
     """The signature as a string of two hex digits per bin."""
     digits = F.array(*[F.lit(f"{i:02x}") for i in range(1 << BITS)])
-    return F.array_join(F.transform(signature, lambda v: F.get(digits, v.cast("int"))), "")
+    return F.array_join(F.transform(signature, lambda v: F.get(digits, v)), "")
 
 
 def likeness(a: str, b: str) -> Column:
