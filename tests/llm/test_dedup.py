@@ -179,6 +179,18 @@ def test_quality_on_held_out_documents(spark, sf01):
     assert kept < 0.03 and caught > 0.85
 
 
+def test_each_language_is_judged_by_its_own_trusted_text(spark):
+    # Invented texts: three languages with letters of their own, and noise.
+    draw = random.Random(4)
+    prose = lambda letters: " ".join("".join(draw.choices(letters, k=4)) for _ in range(60))
+    rows = [(i, prose("abcde"), "much") for i in range(300)] + [(i, prose("vwxyz"), "little") for i in range(300, 330)]
+    rows += [(i, prose("klmno"), "none") for i in range(330, 340)] + [(340, prose("#$%&=09"), "little")]
+    labels = spark.createDataFrame([(i, 1, 0) for i in [*range(280), *range(300, 320)]], "doc_id long, quality int, toxic int")
+    got = quality.classify(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()
+    assert {r.doc_id for r in got if r.rejected} == {340}
+    assert {r.lang for r in got if r.threshold is None} == {"none"}
+
+
 def test_kneser_ney_is_a_distribution():
     counts = np.random.default_rng(2).integers(0, 4, (5, 5, 5))
     assert np.allclose(quality.kneser_ney(counts).sum(-1), 1)
