@@ -191,6 +191,26 @@ def test_each_language_is_judged_by_its_own_trusted_text(spark):
     assert {r.lang for r in got if r.threshold is None} == {"none"}
 
 
+def test_words_in_senseless_order_are_rejected(spark):
+    # Invented texts: each word has three that may follow it; the last texts ignore that.
+    draw = random.Random(6)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(60)]
+
+    def prose(follow):
+        at = [draw.randrange(60)]
+        for _ in range(150):
+            at.append(follow(at[-1]))
+        return " ".join(words[i] for i in at)
+
+    rows = [(i, prose(lambda at: (7 * at + draw.randrange(3)) % 60), "en") for i in range(200)]
+    rows += [(i, prose(lambda at: draw.randrange(60)), "en") for i in range(200, 210)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(180)], "doc_id long, quality int, toxic int")
+    docs = spark.createDataFrame(rows + rows[-1:], "doc_id long, text string, lang string")
+    got = quality.classify(docs, labels).collect()
+    assert len(got) == 211 and {r.doc_id for r in got if r.rejected} == set(range(200, 210))
+    assert len({r.word_perplexity for r in got if r.doc_id == 209}) == 1
+
+
 def test_kneser_ney_is_a_distribution():
     counts = np.random.default_rng(2).integers(0, 4, (5, 5, 5))
     assert np.allclose(quality.kneser_ney(counts).sum(-1), 1)
