@@ -59,10 +59,10 @@ def train(labelled: DataFrame, features: int = FEATURES, max_labelled: int = MAX
     """Logistic regression on hashed character sequences of host and path.
 
     ``labelled`` has ``host``, ``path`` and ``verdict`` (allow or block); at most
-    ``max_labelled`` of its rows, spread evenly by a hash, are used.  None if it is empty.
+    ``max_labelled`` of its different rows, spread evenly by a hash, are used.  None if it is empty.
     """
     sample = (labelled.select("host", "path", (F.col("verdict") == "block").cast("double").alias("label"))
-              .orderBy(F.xxhash64("host", "path"), "host", "path").limit(max_labelled)
+              .distinct().orderBy(F.xxhash64("host", "path"), "host", "path").limit(max_labelled)
               .withColumn("grams", F.concat(_grams("host"), _grams("path"))).cache())
     try:
         if sample.isEmpty():

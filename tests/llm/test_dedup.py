@@ -171,6 +171,15 @@ def test_url_rules_and_classifier(spark):
     assert {r.verdict for r in learned.collect()} == {"block"}
 
 
+def test_url_classifier_learns_from_different_addresses(spark):
+    rows = [(host, f"/{i}", verdict) for i in range(5) for host, verdict in (("aaaa.com", "allow"), ("zzzz.org", "block"))]
+    labelled = spark.createDataFrame(rows * 40, "host string, path string, verdict string")
+    model = url_filter.train(labelled, max_labelled=20)
+    grams = F.concat(url_filter._grams("host"), url_filter._grams("path"))
+    judged = model.transform(labelled.distinct().withColumn("grams", grams)).collect()
+    assert all((r.prediction == 1) == (r.verdict == "block") for r in judged)
+
+
 def test_quality_on_held_out_documents(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
     got = quality.classify(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1"), "doc_id")
