@@ -15,6 +15,7 @@ from mortalis.sources.storage import shared_root
 
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
+SIGNS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 BLOCK_BYTES = 4 << 20
 
 
@@ -47,8 +48,9 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = stop
 
 
-def word_spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of each text, maximal runs of bytes that are not ASCII white space.
+def word_spans(column: pa.Array, gap: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of each text, maximal runs of bytes that are not in ``gap``: ASCII white space,
+    or with ``SIGNS`` every ASCII character but letters and digits.
 
     Returns the bytes of all texts, each followed by a line break; the first byte of
     every word and the byte after it; and the number of the first word of each text,
@@ -58,7 +60,7 @@ def word_spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     joined = pc.binary_join_element_wise(column.cast(kind), pa.scalar("", kind), pa.scalar("\n", kind))
     offsets = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset:joined.offset + len(joined) + 1]
     data = np.frombuffer(joined.buffers()[2], np.uint8)[:offsets[-1]]
-    inside = ~WHITE[data]
+    inside = ~gap[data]
     edge = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     if len(data) and inside[0]:
         edge = np.r_[0, edge]
