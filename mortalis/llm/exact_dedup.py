@@ -48,6 +48,18 @@ def possibly_repeated(hashed: DataFrame, digest: str, rows: int, max_blocks: int
             .drop("block", "bitmap", "one", "two"))
 
 
+def possibly_among(rows: DataFrame, key: str, ids: DataFrame, max_blocks: int = MAX_BLOCKS // 8) -> DataFrame:
+    """The ``rows`` whose ``key`` may be in the only column of ``ids``, and a few others, so
+    that an exact join has less to shuffle.  At most 16 MB are broadcast."""
+    blocks = min(max_blocks, max(1, -(-ids.count() * 32 // BLOCK_BITS)))
+    block, one, two = _cells("_id", blocks)
+    known = (ids.toDF("_id").select(block.alias("_block"), F.explode(F.array(one.cast("long"), two.cast("long"))).alias("bit"))
+             .groupBy("_block").agg(F.bitmap_construct_agg("bit").alias("_bitmap")))
+    block, one, two = _cells(key, blocks)
+    return (rows.withColumn("_block", block).join(F.broadcast(known), "_block")
+            .where(_is_set(F.col("_bitmap"), one) & _is_set(F.col("_bitmap"), two)).drop("_block", "_bitmap"))
+
+
 def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  max_blocks: int = MAX_BLOCKS) -> DataFrame:
     """For each document the copy that stays: of texts that are equal but for the case

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortalis.llm.corpus import blocks, documents, texts, whole_runs
+from mortalis.llm.corpus import blocks, documents, free_name, texts, whole_runs
 from mortalis.llm.cuckoo import CuckooFilter
 from mortalis.sources.storage import run_folder
 
@@ -121,10 +121,12 @@ class LineIndex:
     def clean(self, docs: DataFrame) -> DataFrame:
         """All columns of ``docs``, whose ids the index holds, without the lines that a
         smaller id holds too, and a last column ``lines`` with ``n_lines`` (before) and
-        ``n_dropped``."""
+        ``n_dropped``.  Further columns stay as they are; if one is called ``lines``, the new
+        one has an underscore at its end."""
+        line_id, key0, key1, report = (free_name(docs, name) for name in ("_line_id", "_line_key0", "_line_key1", "lines"))
         drop = (self.held().join(self.repeated(), KEY).where("doc_id > owner")
                 .groupBy(F.col("doc_id").alias("_line_id")).agg(F.collect_set(F.struct(*KEY)).alias("_line_keys"))
-                .select("_line_id", "_line_keys.key0", "_line_keys.key1").toDF("_line_id", "_line_key0", "_line_key1"))
+                .select("_line_id", "_line_keys.key0", "_line_keys.key1").toDF(line_id, key0, key1))
 
         @F.pandas_udf("text string, n_lines long, n_dropped long")
         def cleaned(text: pd.Series, key0: pd.Series, key1: pd.Series) -> pd.DataFrame:
@@ -132,9 +134,9 @@ class LineIndex:
                                 columns=["text", "n_lines", "n_dropped"])
 
         made = docs.withColumn("text", F.coalesce("text", F.lit(""))).join(
-            drop.hint("shuffle_hash"), F.col("doc_id") == F.col("_line_id"), "left")
-        return (made.withColumn("lines", cleaned("text", "_line_key0", "_line_key1"))
-                .withColumn("text", F.col("lines.text")).drop("_line_id", "_line_key0", "_line_key1"))
+            drop.hint("shuffle_hash"), F.col("doc_id") == F.col(line_id), "left")
+        return (made.withColumn(report, cleaned("text", key0, key1))
+                .withColumn("text", F.col(report)["text"]).drop(line_id, key0, key1))
 
 
 def _without_lines(text: str, key0, key1) -> tuple[str, int, int]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortalis.llm.corpus import blocks, documents, texts, whole_runs, word_spans
+from mortalis.llm.corpus import blocks, documents, free_name, texts, whole_runs, word_spans
 
 WINDOW = 20
 PERIOD = 13
@@ -192,7 +192,8 @@ def cut(text: str | None, places, window: int) -> tuple[str, int, int]:
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """All columns of ``docs``, with the repeated passages cut out of ``text``, and a last
-    column ``removal`` with ``n_words`` (before) and ``n_removed``.
+    column ``removal`` with ``n_words`` (before) and ``n_removed``.  Further columns stay as
+    they are; if one is called ``removal``, the new one has an underscore at its end.
 
     A word goes if any window of ``window`` words that covers it starts earlier in the
     corpus; all windows are judged on the texts as given.  Null texts become empty;
@@ -204,10 +205,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pd.DataFrame([cut(t, p, window) for t, p in zip(text, places)],
                             columns=["text", "n_words", "n_removed"])
 
-    found = repeated_windows(docs, window).toDF("_cut_id", "_cut_places").hint("shuffle_hash")
+    cut_id, places, removal = (free_name(docs, name) for name in ("_cut_id", "_cut_places", "removal"))
+    found = repeated_windows(docs, window).toDF(cut_id, places).hint("shuffle_hash")
     made = docs.withColumn("text", F.coalesce("text", F.lit(""))).join(
-        found, F.col("doc_id") == F.col("_cut_id"), "left").withColumn("removal", shortened("text", "_cut_places"))
-    return made.withColumn("text", F.col("removal.text")).drop("_cut_id", "_cut_places")
+        found, F.col("doc_id") == F.col(cut_id), "left").withColumn(removal, shortened("text", places))
+    return made.withColumn("text", F.col(removal)["text"]).drop(cut_id, places)
 
 
 def shortened_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,10 +82,13 @@ def test_substring_removal(docs, rows):
                 gone[i:i + 20] = [True] * 20
             seen.add(key)
         want[doc] = [w for w, g in zip(words, gone) if not g], len(words), sum(gone)
-    got = substring_dedup.remove_repeats(docs.drop("Removal")).collect()
-    assert len(got) == len(rows) and sum(r.removal.n_removed for r in got) > 500
+    cut = substring_dedup.remove_repeats(docs)
+    assert cut.columns == [*docs.columns, "removal_"]
+    got, own = cut.collect(), {r.doc_id: r.Removal for r in docs.collect()}
+    assert len(got) == len(rows) and sum(r.removal_.n_removed for r in got) > 500
     for r in got:
-        assert (re.findall(r"[^ \t-\r]+", r.text), r.removal.n_words, r.removal.n_removed) == want[r.doc_id]
+        assert (re.findall(r"[^ \t-\r]+", r.text), r.removal_.n_words, r.removal_.n_removed) == want[r.doc_id]
+        assert r.Removal == own[r.doc_id]
 
 
 def test_simhash_groups(docs, rows):
@@ -246,3 +249,10 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, sf001):
         assert stage(spark, docs, sf001).schema.names == docs.schema.names, name
     packed = corpus_pipeline.run(spark, sf001)
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
+
+
+def test_line_removal_keeps_a_column_called_lines(docs):
+    named = docs.withColumn("lines", F.col("doc_id") * 2)
+    cleaned = line_dedup.drop_repeated_lines(named)
+    assert cleaned.columns == [*named.columns, "lines_"]
+    assert cleaned.where("lines = doc_id * 2 AND lines_.n_lines > 0").count() == named.count()
