@@ -1,8 +1,8 @@
 """Looks up a query's library function by name."""
 
-from mortalis.plans import analytics, audits, builds, extraction, reports, storage_jobs
+from mortalis.plans import analytics, audits, builds, extraction, reports, storage_jobs, surveillance
 
-MODULES = (extraction, audits, builds, reports, analytics, storage_jobs)
+MODULES = (extraction, audits, builds, reports, analytics, storage_jobs, surveillance)
 
 
 def query(name: str):
