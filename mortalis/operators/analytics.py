@@ -505,7 +505,7 @@ def type_with_flag(wh, records: DataFrame) -> DataFrame:
     return type_register(flagged, wh.tables.place_labels)
 
 
-MAIN_CAUSE_COLUMNS: tuple[str, ...] = ("diag1", "glosa_capitulo_diag1", "glosa_grupo_diag1",
+MAIN_CAUSE_COLUMNS: tuple[str, ...] = ("diag1", "capitulo_diag1", "glosa_capitulo_diag1", "glosa_grupo_diag1",
                                        "glosa_categoria_diag1", "glosa_subcategoria_diag1")
 SECONDARY_CAUSE_COLUMNS: tuple[str, ...] = ("diag2", "capitulo_diag2", "glosa_categoria_diag2",
                                             "glosa_subcategoria_diag2")

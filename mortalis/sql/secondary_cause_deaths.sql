@@ -3,7 +3,7 @@ WITH t AS (SELECT *,
   regexp_matches(lower(concat_ws(' ', coalesce(diag2, 'nan'), coalesce(capitulo_diag2, 'nan'),
     coalesce(glosa_categoria_diag2, 'nan'), coalesce(glosa_subcategoria_diag2, 'nan'))),
     '(?s)(covid|coronavirus|sars-cov|u07.1|u07.2)') AS m2,
-  regexp_matches(lower(concat_ws(' ', coalesce(diag1, 'nan'), coalesce(glosa_capitulo_diag1, 'nan'),
+  regexp_matches(lower(concat_ws(' ', coalesce(diag1, 'nan'), coalesce(capitulo_diag1, 'nan'), coalesce(glosa_capitulo_diag1, 'nan'),
     coalesce(glosa_grupo_diag1, 'nan'), coalesce(glosa_categoria_diag1, 'nan'),
     coalesce(glosa_subcategoria_diag1, 'nan'))),
     '(?s)(covid|coronavirus|sars-cov|u07.1|u07.2)') AS m1,

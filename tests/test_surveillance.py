@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from mortalis.operators import surveillance as sv
+from mortalis.operators.reconciliation import differences, reconcile
 from mortalis.plans.warehouse import Warehouse
 from mortalis.sources.tables import RegisterTables
+from mortalis.sources.warehouse_store import full_load
 
 
 class Until:
@@ -92,3 +94,16 @@ def test_levels_without_deaths_have_no_ratio():
     found = sv.rate_ratios(cells(lambda c: 5.0 * ((c["sexo"] == "Hombre") & (c["anio"] != "2022")))).set_index("nivel")
     assert found.razon[["Hombre", "Mujer", "2022"]].isna().all() and found.razon["2020"] == 1 and found.razon["2021"] > 0
     assert sv.rate_ratios(cells(lambda c: 0.0 * c["poblacion"])).razon.isna().all()
+
+
+def test_undamaged_warehouse_has_no_differences(spark, tables, tmp_path):
+    store = full_load(spark, f"{tmp_path}/warehouse", tables)
+    assert not reconcile(Warehouse(spark, tables), store).collect()
+
+
+def test_differences_respect_nulls_and_repeats(spark):
+    table = lambda rows: spark.createDataFrame(rows, "k int, v string, w int")
+    found = differences(table([(1, "a", 1), (2, None, 1), (3, "a", 1), (4, "a", None), (None, "n", 1)]),
+                        table([(1, "a", 1), (1, "a", 1), (2, None, 1), (4, "a", 2), (5, "a", 1), (5, "b", 1), (6, "a", 1)]), ["k"])
+    assert {(r.clave, r.diferencia) for r in found.collect()} == {
+        ("1", "repetida"), ("3", "falta"), ("4", "distinta"), ("5", "repetida"), ("6", "sobra"), ("", "falta")}
