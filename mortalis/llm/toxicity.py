@@ -24,7 +24,7 @@ BUCKETS = 1 << 17
 DIMENSIONS = 8
 PASSAGE = 16
 MAX_LABELLED = 4000  # documents of each label that the model learns from, at most
-MAX_BYTES = 48 << 20  # of their texts
+MAX_BYTES = 16 << 20  # of their texts
 STEPS, RATE, CALM = 120, 0.3, 1e-4
 THRESHOLD = 0.3
 
@@ -92,6 +92,20 @@ def read_words(column: pa.Array) -> Words:
     return Words(gram, owner, word, place, start, np.maximum(size, 1), np.cumsum(passages) - passages)
 
 
+def read_blocks(column: pa.Array) -> Words:
+    """Like ``read_words``, for many texts in little memory: words are numbered anew in each
+    block of texts."""
+    batch = pa.RecordBatch.from_arrays([column], names=["text"])
+    parts = [read_words(block.column("text")) for block in blocks(iter([batch]))]
+    words = np.cumsum([0, *(int(part.owner.max(initial=-1)) + 1 for part in parts)])
+    places = np.cumsum([0, *(len(part.size) for part in parts)])
+    joined = lambda name, offsets: np.concatenate([(getattr(part, name) + offset).astype(np.int32)
+                                                   for part, offset in zip(parts, offsets)])
+    none = np.zeros(len(parts), int)
+    return Words(joined("gram", none), joined("owner", words), joined("word", words), joined("place", places),
+                 joined("start", none), joined("size", none), joined("first", places))
+
+
 def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each i, ``counts[i]`` times the number i, with 0, 1, 2 and so on beside it."""
     owner = np.repeat(np.arange(len(counts)), counts)
@@ -105,7 +119,7 @@ def fit(column: pa.Array, toxic: np.ndarray, steps: int = STEPS, rate: float = R
     in proportion to their present odds.  ``calm`` slows down n-grams of few texts, which
     would otherwise be learned by heart.
     """
-    words = read_words(column)
+    words = read_blocks(column)
     draw = np.random.default_rng(11)
     model = Model(draw.normal(0, 0.1, (BUCKETS, DIMENSIONS)), draw.normal(0, 0.5, (DIMENSIONS, 2)),
                   np.array([1.0, -1.0]))
