@@ -213,7 +213,8 @@ def wave_detection(wh, smooth_days: int = 7, threshold_share: float = 0.25,
                    min_days: int = 14) -> DataFrame:
     """Epidemic waves found in the national daily series itself.
 
-    The series is smoothed with a trailing ``smooth_days`` mean; a wave is a
+    The series is smoothed with a mean of ``smooth_days`` days around each day, so that
+    peaks stay where they are; a wave is a
     maximal run of at least ``min_days`` days whose smoothed value is at
     least ``threshold_share`` of the series maximum.  The calendar fixes the
     series length, so the ordered window over it stays small at any scale.
@@ -222,7 +223,8 @@ def wave_detection(wh, smooth_days: int = 7, threshold_share: float = 0.25,
     spine = wh.dim_tiempo.select(F.col("fecha_completa").alias("fecha"))
     series = spine.join(counts, "fecha", "left").select("fecha", F.coalesce("n", F.lit(0)).alias("n"))
     order = Window.orderBy("fecha")
-    smooth = series.withColumn("suavizado", F.avg("n").over(order.rowsBetween(-(smooth_days - 1), 0)))
+    smooth = series.withColumn("suavizado", F.avg("n").over(
+        order.rowsBetween(-(smooth_days // 2), (smooth_days - 1) // 2)))
     top = F.max("suavizado").over(Window.partitionBy())
     flagged = smooth.withColumn("arriba", (top > 0) & (F.col("suavizado") >= top * threshold_share))
     starts = flagged.withColumn(

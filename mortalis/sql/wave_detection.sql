@@ -1,7 +1,7 @@
 -- needs: fact dim_time
 WITH c AS (SELECT fecha_id, count(*) AS n FROM fact GROUP BY 1),
 s AS (SELECT t.fecha_completa AS fecha, coalesce(c.n, 0) AS n FROM dim_time t LEFT JOIN c USING (fecha_id)),
-m AS (SELECT *, avg(n) OVER (ORDER BY fecha ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS suavizado FROM s),
+m AS (SELECT *, avg(n) OVER (ORDER BY fecha ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS suavizado FROM s),
 a AS (SELECT *, max(suavizado) OVER () > 0 AND suavizado >= max(suavizado) OVER () * 0.25 AS arriba FROM m),
 b AS (SELECT *, arriba AND NOT coalesce(lag(arriba) OVER (ORDER BY fecha), FALSE) AS inicio_racha FROM a),
 r AS (SELECT *, sum(CAST(inicio_racha AS INTEGER)) OVER (ORDER BY fecha ROWS UNBOUNDED PRECEDING) AS racha FROM b),
