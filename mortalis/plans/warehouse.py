@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mortalis.operators import dimensions as dims
 from mortalis.operators.fact import PANDEMIC_ONSET, FactLoad, build_fact
-from mortalis.operators.register import current_register, extract_cohort, type_register
+from mortalis.operators.register import current_cohort, current_register, type_register
 from mortalis.sources.tables import RegisterTables
 
 
@@ -47,10 +47,15 @@ class Warehouse:
     def typed_current(self) -> DataFrame:
         return type_register(self.current, self.tables.place_labels)
 
+    @cached_property
+    def cohort(self) -> DataFrame:
+        """Current versions in the cohort."""
+        return current_cohort(self.tables.death_records)
+
     @cached_property
     def candidates(self) -> DataFrame:
         """Current versions in the cohort, typed."""
-        return type_register(extract_cohort(self.current), self.tables.place_labels)
+        return type_register(self.cohort, self.tables.place_labels)
 
     # dimensions
     @cached_property
