@@ -18,6 +18,7 @@ from mortalis.functions.cohort import cohort_condition, matches_keywords, search
 from mortalis.functions.people import AGE_GROUPS
 from mortalis.operators.dimensions import latest_population
 from mortalis.operators.lookup import bounded
+from mortalis.operators.register import current_register, type_register
 from mortalis.operators.reports import facts, star
 
 FIRST_YEAR = 2019
@@ -487,9 +488,8 @@ def excess_mortality(wh, first_base: int = 2015, last_base: int = 2019,
 
 def covid_share_of_all_deaths(wh, first: int = 2020, last: int = 2022) -> DataFrame:
     """Monthly share of all current records that are in the COVID-19 cohort."""
-    cur = wh.current
-    flagged = type_with_flag(wh, cur)
-    dated = flagged.where(F.year("fecha").between(first, last))
+    # Typed and searched before the merge, which then moves a date and a flag per line.
+    dated = current_register(type_with_flag(wh, wh.tables.death_records)).where(F.year("fecha").between(first, last))
     counts = (dated.groupBy(F.year("fecha").alias("anio"), F.month("fecha").alias("mes"))
               .agg(_count().alias("total"), F.count_if("en_cohorte").alias("covid")))
     spine = (wh.spark.range(1).select(_months(first, last))
@@ -502,7 +502,6 @@ def covid_share_of_all_deaths(wh, first: int = 2020, last: int = 2022) -> DataFr
 
 
 def type_with_flag(wh, records: DataFrame) -> DataFrame:
-    from mortalis.operators.register import type_register
     flagged = records.withColumn("en_cohorte", cohort_condition(records.columns))
     return type_register(flagged, wh.tables.place_labels)
 
@@ -515,10 +514,9 @@ SECONDARY_CAUSE_COLUMNS: tuple[str, ...] = ("diag2", "capitulo_diag2", "glosa_ca
 
 def secondary_cause_deaths(wh) -> DataFrame:
     """Records matching the cohort rule only through their secondary cause."""
-    cur = wh.current
     only_second = (matches_keywords(search_text(SECONDARY_CAUSE_COLUMNS))
                    & ~matches_keywords(search_text(MAIN_CAUSE_COLUMNS)))
-    picked = cur.where(only_second)
+    picked = wh.cohort.where(only_second)
     return (picked.groupBy(F.year(conform.parse_date(F.col("fecha_def"))).alias("anio"),
                            F.trim(F.col("capitulo_diag1")).alias("capitulo_diag1"))
             .agg(_count().alias("defunciones")))
@@ -526,8 +524,7 @@ def secondary_cause_deaths(wh) -> DataFrame:
 
 def cause_pair_counts(wh) -> DataFrame:
     """Main and secondary cause code pairs among current cohort records."""
-    cur = wh.current
-    df = cur.where(cohort_condition(cur.columns) & F.col("diag1").isNotNull() & F.col("diag2").isNotNull())
+    df = wh.cohort.where(F.col("diag1").isNotNull() & F.col("diag2").isNotNull())
     pairs = (df.groupBy(conform.conform_code(F.col("diag1")).alias("causa_principal"),
                         conform.conform_code(F.col("diag2")).alias("causa_secundaria"))
              .agg(_count().alias("registros")))

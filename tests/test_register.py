@@ -23,7 +23,7 @@ def shuffled(df, capsys) -> list[str]:
 @pytest.mark.parametrize("query", [
     builds.fact_build, builds.dim_diagnosis_build, reports.denormalized_deaths, reports.case_type_breakdown,
     reports.age_group_analysis, analytics.age_quantiles_by_year, analytics.age_sex_rates,
-    analytics.age_standardized_rates, analytics.approx_age_quantiles])
+    analytics.age_standardized_rates, analytics.approx_age_quantiles, analytics.covid_share_of_all_deaths])
 def test_cause_texts_are_searched_before_the_shuffle(spark, sf001, capsys, query):
     exchanges = shuffled(query(spark, sf001), capsys)
     assert exchanges and not any(CAUSE_TEXT in e for e in exchanges)
