@@ -287,9 +287,10 @@ def revision_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per text field, records whose current version differs from their first one.
 
     One aggregate per record gives the first line, the current line and
-    whether more than one batch delivered it.
+    whether more than one batch delivered it.  The lines are shuffled before they are
+    aggregated: most records have one line, which would travel twice, as first and current.
     """
-    records = _records(spark, base_dir)
+    records = _records(spark, base_dir).repartition("record_id")
     order = ["recibido_en", "lote", "linea"]
     body = F.struct(*order, *REGISTER_TEXT_COLUMNS)
     versions = (records.groupBy("record_id")

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from mortalis.operators.register import current_cohort, current_register, extract_cohort
-from mortalis.plans import analytics, builds, reports
+from mortalis.plans import analytics, audits, builds, reports
 from mortalis.sources.tables import REGISTER_SCHEMA
 
 CAUSE_TEXT = "glosa_subcategoria_diag1"
@@ -29,6 +29,12 @@ def test_cause_texts_are_searched_before_the_shuffle(spark, sf001, capsys, query
     assert exchanges and not any(CAUSE_TEXT in e for e in exchanges)
 
 
+def test_revision_audit_shuffles_each_line_once(spark, sf001, capsys):
+    exchanges = shuffled(audits.revision_audit(spark, sf001), capsys)
+    assert sum(CAUSE_TEXT in e for e in exchanges) == 1
+    assert not any("min(" in e and CAUSE_TEXT in e for e in exchanges)
+
+
 def test_a_later_line_outside_the_cohort_removes_the_record(spark):
     def line(record, batch, year, cause):  # made up for the test
         row = dict.fromkeys(REGISTER_SCHEMA.fieldNames())
