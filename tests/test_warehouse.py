@@ -163,6 +163,24 @@ def test_stored_register_merge_laws(spark, sf001, scratch):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_merging_leaves_stored_files_alone_and_adds_only_later_versions(spark, sf001, scratch):
+    from mortalis.sources.register_store import CurrentRegister
+    first = RegisterTables(spark, sf001).death_records.dropDuplicates(["record_id"]).limit(50).localCheckpoint()
+    path = os.path.join(scratch, f"reg-{uuid.uuid4().hex[:8]}")
+    register = CurrentRegister(spark, path, buckets=4)
+    register.merge(first)
+    files = set(spark.read.parquet(path).inputFiles())
+    # Made up for the test: three records corrected a day later.
+    later = first.orderBy("record_id").limit(3).withColumns(
+        {"recibido_en": F.col("recibido_en") + F.expr("INTERVAL 1 DAY"), "edad_cant": F.lit("77")})
+    register.merge(later)
+    register.merge(first)
+    assert files <= set(spark.read.parquet(path).inputFiles())
+    assert spark.read.parquet(path).count() == 53
+    got = register.read()
+    assert got.count() == 50 and later.exceptAll(got).count() == 0
+
+
 def test_views_are_queryable_by_name(spark, sf001, scratch):
     store = ws.full_load(spark, os.path.join(scratch, f"views-{uuid.uuid4().hex[:8]}"), RegisterTables(spark, sf001))
     total = spark.sql("SELECT sum(total_defunciones) AS n FROM v_resumen_diario").first().n
