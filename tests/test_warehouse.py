@@ -86,6 +86,30 @@ def test_incremental_batches_equal_one_load(spark, sf001, scratch):
     assert store.rejects.count() == wh.rejects.count()
 
 
+def test_a_batch_looks_again_only_at_records_that_were_in_the_cohort(spark, sf001, scratch, monkeypatch):
+    tables = RegisterTables(spark, sf001)
+    args = (tables.place_labels, tables.icd_codes, tables.communes)
+    facts = [r[0] for r in warehouse(spark, sf001).fact.select("defuncion_id").orderBy("defuncion_id").limit(2).collect()]
+    lines = tables.death_records.where(F.col("record_id").isin(facts)).dropDuplicates(["record_id"])
+    store = ws.prepare(spark, os.path.join(scratch, f"seen-{uuid.uuid4().hex[:8]}"), tables)
+    ws.apply_batch(store, lines, "b0", *args)
+    assert {r.defuncion_id for r in store.fact.collect()} == set(facts)
+    # Made up for the test: the first death turns out to have had another cause, and so had a new one.
+    causes = [c for c in lines.columns if "diag" in c]
+    other = (lines.where(F.col("record_id") == facts[0]).withColumns({c: F.lit("Infarto") for c in causes})
+             .withColumn("recibido_en", F.lit("2027-01-01").cast("timestamp")))
+    looked_at, find = [], ws.affected_records
+
+    def watched(*a):
+        found = find(*a)
+        looked_at.extend(r.record_id for r in found.collect())
+        return found
+    monkeypatch.setattr(ws, "affected_records", watched)
+    ws.apply_batch(store, other.union(other.withColumn("record_id", F.lit(-1).cast("long"))), "b1", *args)
+    assert looked_at == [facts[0]]
+    assert [r.defuncion_id for r in store.fact.collect()] == [facts[1]]
+
+
 def test_a_death_that_leaves_its_year_is_counted_once(spark, sf001, scratch, monkeypatch):
     tables = RegisterTables(spark, sf001)
     args = (tables.place_labels, tables.icd_codes, tables.communes)
