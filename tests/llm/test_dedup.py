@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from mortalis.llm import (cuckoo, exact_dedup, fingerprints, line_dedup, quality, simhash, substring_dedup,
                           url_filter)
-from mortalis.sources.storage import run_folder
+from mortalis.llm.corpus import stored_meanwhile
+from mortalis.sources.storage import run_folder, shared_root
 
 SCHEMA = "doc_id long, text string, lang string, quality string, `Removal` int"
 
@@ -223,6 +225,23 @@ def test_words_in_senseless_order_are_rejected(spark):
     assert len({r.word_perplexity for r in got if r.doc_id == 209}) == 1
 
 
+def test_quality_keeps_only_tables_of_scores(spark, docs):
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    folder = Path(shared_root(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    got = quality.classify(docs, labels)
+    assert {path.name.split("-")[0] for path in set(folder.iterdir()) - before} == {"gains", "scores"}
+    assert got.count() == docs.count() and got.where("word_threshold is not null").count()
+
+
+def test_tables_stored_meanwhile_are_deleted(spark):
+    with stored_meanwhile(spark) as store:
+        table = store(spark.range(5).toDF("n"), "numbers")
+        path = Path(table.inputFiles()[0].removeprefix("file:")).parent
+        assert table.count() == 5 and path.exists()
+    assert not path.exists() and path.parent.exists()
+
+
 def test_kneser_ney_is_a_distribution():
     counts = np.random.default_rng(2).integers(0, 4, (5, 5, 5))
     assert np.allclose(quality.kneser_ney(counts).sum(-1), 1)
