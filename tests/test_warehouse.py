@@ -144,6 +144,29 @@ def test_a_death_that_leaves_its_year_is_counted_once(spark, sf001, scratch, mon
     check(store)
 
 
+def test_a_batch_searches_the_stored_lines_once_for_records_and_years(spark, sf001, scratch, monkeypatch):
+    tables = RegisterTables(spark, sf001)
+    args = (tables.place_labels, tables.icd_codes, tables.communes)
+    deaths = [r[0] for r in warehouse(spark, sf001).fact.where("anio = 2020").select("defuncion_id")
+              .orderBy("defuncion_id").limit(2).collect()]
+    lines = tables.death_records.where(F.col("record_id").isin(deaths)).dropDuplicates(["record_id"])
+    dated, undated = (F.col("record_id") == i for i in deaths)
+    # Made up for the test: the second death has no date at first and comes twice; then it gets one and the first loses its own.
+    early = lines.withColumn("fecha_def", F.when(dated, F.lit("2020-05-05")))
+    late = (lines.withColumn("fecha_def", F.when(undated, F.lit("2021-05-05")))
+            .withColumn("recibido_en", F.lit("2027-01-01").cast("timestamp")))
+    store = ws.prepare(spark, os.path.join(scratch, f"once-{uuid.uuid4().hex[:8]}"), tables)
+    ws.apply_batch(store, early.union(early.where(undated)), "b0", *args)
+    assert [(r.defuncion_id, r.anio) for r in store.fact.collect()] == [(deaths[0], 2020)]
+    searches, search = [], ws.extract_cohort
+    monkeypatch.setattr(ws, "extract_cohort", lambda records: searches.append(1) or search(records))
+    assert ws.apply_batch(store, late, "b1", *args) == [2020, 2021]
+    assert len(searches) == 1
+    assert [(r.defuncion_id, r.anio) for r in store.fact.collect()] == [(deaths[1], 2021)]
+    assert [(r.record_id, r.motivo) for r in store.rejects.collect()] == [(deaths[0], "fecha")]
+    assert {(r.anio, r.total_defunciones) for r in store.read("agg_mensual_region").collect()} == {(2021, 1)}
+
+
 def test_a_full_reload_takes_over_changed_labels(spark, sf001, scratch):
     tables = RegisterTables(spark, sf001)
     store = ws.full_load(spark, os.path.join(scratch, f"labels-{uuid.uuid4().hex[:8]}"), tables)
